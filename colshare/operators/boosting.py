@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colshare.functions.quantiles import long_values
+from colshare.functions.quantiles import exact_quantiles, long_values
 from colshare.functions.values import as_double, column_types, require_columns
 from colshare.session import materialize, new_work_dir
 
@@ -169,16 +169,18 @@ def _gradients(objective: str, y: Column, margin: Column) -> tuple[Column, Colum
 
 
 def candidate_thresholds(df: DataFrame, features: list[str], max_bins: int = MAX_BINS) -> dict:
-    """Distinct sketch quantiles per feature, above its minimum: the split candidates."""
+    """Distinct quantiles at i / max_bins per feature, above its minimum: the split
+    candidates. Exact quantiles keep them identical from run to run."""
     probs = [i / max_bins for i in range(max_bins + 1)]
-    vals = long_values(df, features)
-    q = vals.groupBy("column").agg(F.min("value").alias("lo"),
-                                   F.percentile_approx("value", probs, 10000).alias("qs")).collect()
-    got = {r["column"]: r for r in q}
+    q = exact_quantiles(long_values(df, features), probs, ["column"], max_groups=len(features))
+    per: dict[str, list[float]] = {f: [] for f in features}
+    for r in q.collect():
+        if r["q"] is not None:
+            per[r["column"]].append(r["q"])
     out = {}
-    for f in features:
-        r = got.get(f)
-        out[f] = [] if r is None else sorted({v for v in r["qs"] if v is not None and v > r["lo"]})
+    for f, qs in per.items():
+        lo = min(qs) if qs else None
+        out[f] = sorted({v for v in qs if v > lo}) if qs else []
     return out
 
 

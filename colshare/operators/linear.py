@@ -211,8 +211,10 @@ def train_sgd(df: DataFrame, features: list[str], label: str, key: list[str],
         n_rows = sum(r["n"] for r in res)
         if not n_rows:
             raise ValueError("no training rows: every row misses a feature or the label")
-        w = sum(np.array([r[f"w{i}"] for i in range(d)]) * r["n"] for r in res) / n_rows
-        b = sum(r["b"] * r["n"] for r in res) / n_rows
+        nan = float("nan")
+        w = sum(np.array([nan if r[f"w{i}"] is None else r[f"w{i}"] for i in range(d)]) * r["n"]
+                for r in res) / n_rows
+        b = sum((nan if r["b"] is None else r["b"]) * r["n"] for r in res) / n_rows
         _check_finite(w, b)
     return LinearModel(list(features), {f: float(w[i]) for i, f in enumerate(features)}, float(b),
                        p["reg_type"], p["sig_type"] if p["reg_type"] == "logistic" else "real",

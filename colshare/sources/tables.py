@@ -29,7 +29,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
         df = reader.parquet(path)
     elif fmt == "csv":
         reader = spark.read.option("header", "true").option("mode", "FAILFAST") \
-            .option("nanValue", "NaN").option("nullValue", "").option("emptyValue", "")
+            .option("nanValue", "NaN").option("nullValue", "").option("emptyValue", "") \
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
+            .option("multiLine", "true")
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
         df = reader.csv(path)
     else:
@@ -43,7 +45,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
         df.write.mode(mode).parquet(path)
     elif fmt == "csv":
         (df.write.mode(mode).option("header", "true").option("nullValue", "")
-           .option("emptyValue", "\"\"").option("escape", "\"").csv(path))
+           .option("emptyValue", "\"\"").option("escape", "\"")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .csv(path))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return path
