@@ -35,7 +35,7 @@ GAIN_DIGITS = 9
 # plan that later levels re-evaluate.
 MATERIALIZE_EVERY = 1
 # Trees are summed in groups of this many per projection when scoring large ensembles.
-TREES_PER_PROJECTION = 25
+TREES_PER_PROJECTION = 10
 
 
 def check_params(params: dict | None) -> dict:
@@ -76,39 +76,38 @@ class TreeEnsemble:
     params: dict = field(default_factory=dict)
     sampled_features: list[list[str]] = field(default_factory=list)
 
-    def tree_sql(self, t: int, types: dict) -> str:
-        """SQL text of tree ``t``: the leaf weight each row reaches."""
+    def tree_sql(self, t: int, column_of: dict[str, str]) -> str:
+        """SQL text of tree ``t``: the leaf weight each row reaches. ``column_of`` names the
+        (NaN-free double) column holding each feature."""
         nodes = self.trees[t]
 
-        def value(f: str) -> str:
-            x = f"CAST(`{f}` AS DOUBLE)"
-            return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)" \
-                if types[f].typeName() in ("double", "float") else x
-
         def walk(n: int) -> str:
             nd = nodes[n]
             if nd.feature is None:
                 return repr(float(nd.leaf_weight))
-            x = value(nd.feature)
+            x = f"`{column_of[nd.feature]}`"
             left, right = walk(2 * n + 1), walk(2 * n + 2)
             return (f"(CASE WHEN {x} IS NULL THEN {left if nd.default_left else right} "
                     f"WHEN {x} < {float(nd.threshold)!r} THEN {left} ELSE {right} END)")
         return walk(0)
 
-    def tree_expr(self, t: int, types: dict) -> Column:
-        return F.expr(self.tree_sql(t, types))
-
     def with_margin(self, df: DataFrame, name: str = "margin") -> DataFrame:
-        """Add base_score + the leaf weights reached in every tree, summed in stages."""
-        require_columns(df, sorted({n.feature for t in self.trees for n in t.values() if n.feature}))
+        """Add base_score + the leaf weights reached in every tree.
+
+        Features are first normalised once (double, NaN as NULL) into helper columns, so each
+        tree node compares a plain column; trees are summed in groups per projection.
+        """
+        used = sorted({n.feature for t in self.trees for n in t.values() if n.feature})
+        require_columns(df, used)
         types = column_types(df)
-        out = df.withColumn(name, F.lit(float(self.base_score)))
+        column_of = {f: f"_tx{i}" for i, f in enumerate(used)}
+        out = df.withColumns({column_of[f]: as_double(f, types[f]) for f in used})
+        out = out.withColumn(name, F.lit(float(self.base_score)))
         for start in range(0, len(self.trees), TREES_PER_PROJECTION):
-            total = F.col(name)
-            for t in range(start, min(start + TREES_PER_PROJECTION, len(self.trees))):
-                total = total + self.tree_expr(t, types)
-            out = out.withColumn(name, total)
-        return out
+            parts = [self.tree_sql(t, column_of)
+                     for t in range(start, min(start + TREES_PER_PROJECTION, len(self.trees)))]
+            out = out.withColumn(name, F.col(name) + F.expr(" + ".join(parts)))
+        return out.drop(*column_of.values())
 
     def score(self, df: DataFrame, prob_col: str = "probability",
               pred_col: str = "prediction") -> DataFrame:
