@@ -112,4 +112,4 @@ def status_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     from colshare.streaming.listener import run_dedup
 
     root = job_dir(spark, "status_dedup_stream")
-    return run_dedup(spark, _source(folder), f"{root}/emitted", f"{root}/checkpoint", 3600.0)
+    return run_dedup(spark, _source(folder), root, f"{root}/checkpoint", 3600.0)

@@ -4,8 +4,7 @@
   keep an upserted current-state table per execution.
 * :func:`run_stage_timing`: keep per-execution stage timings up to date.
 * :func:`run_dag_rollup`: keep a live DAG status table.
-* :func:`run_dedup`: arrival-time deduplication with state bounded by a horizon
-  (``applyInPandasWithState`` with event-time timeouts on ``received_at``).
+* :func:`run_dedup`: arrival-time deduplication with state bounded by a horizon.
 
 Every job runs with a checkpoint location, so a stopped query resumes where it left off;
 the table-side merges are idempotent, so a re-run batch changes nothing.
@@ -13,12 +12,8 @@ the table-side merges are idempotent, so a re-run batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from colshare.streaming import status as S
 from colshare.streaming.store import bucket_of, explode_store, merge_events, overwrite_buckets
@@ -142,48 +137,72 @@ def read_table_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
 
 DEDUP_OUT = ("msg_id bigint, execution_id string, status string, stage string, "
              "event_time timestamp, received_at timestamp")
-DEDUP_STATE = "last_received timestamp"
-
 
-def _dedup_group(horizon_s: float):
-    horizon = pd.Timedelta(seconds=horizon_s)
 
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "msg_id"])
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in pdf["received_at"]:
-            keep.append(last is None or (t - last) > horizon)
-            last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(int((last + horizon).timestamp() * 1000) + 1)
-        out = pdf[keep]
-        if len(out):
-            yield out[["msg_id", "execution_id", "status", "stage", "event_time", "received_at"]]
-    return fn
-
-
-def dedup_stream(messages: DataFrame, horizon_s: float = 3600.0) -> DataFrame:
-    """Emitted messages of arrival-time deduplication over a message stream.
-
-    State per event is its last arrival time, dropped once the watermark on received_at
-    passes that time plus the horizon, so state stays bounded by the horizon.
+def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None:
+    """Path of the newest ``epoch=<n>`` version under ``folder`` with n < ``before``."""
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = None
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if name.startswith("epoch="):
+            n = int(name.split("=", 1)[1])
+            if n < before and (best is None or n > best):
+                best = n
+    return None if best is None else f"{folder}/epoch={best}"
+
+
+def dedup_batch(root: str, horizon_s: float):
+    """Arrival-time deduplication of one micro-batch against a bounded state table.
+
+    The state holds, per event, the last arrival time, and only for events seen within the
+    horizon of the newest arrival. Each batch reads the previous state version and writes a
+    new one (``state/epoch=<n>``) plus its emitted messages (``emitted/epoch=<n>``), both by
+    overwrite, so a re-run batch reproduces the same files.
     """
-    valid = S.valid_messages(messages).select("msg_id", *S.EVENT_KEY, "received_at")
-    keyed = valid.withWatermark("received_at", "0 seconds")
-    return keyed.groupBy(*S.EVENT_KEY).applyInPandasWithState(
-        _dedup_group(horizon_s), DEDUP_OUT, DEDUP_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    from pyspark.sql import Window
 
+    def run(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        valid = S.valid_messages(batch).select("msg_id", *S.EVENT_KEY, "received_at")
+        prev = _latest_version(spark, f"{root}/state", epoch)
+        rows = valid.withColumn("_old", F.lit(False))
+        if prev is not None:
+            old = spark.read.parquet(prev).select(
+                F.lit(None).cast("bigint").alias("msg_id"), *S.EVENT_KEY,
+                F.col("last_received").alias("received_at"), F.lit(True).alias("_old"))
+            rows = old.unionByName(rows)
+        w = Window.partitionBy(*S.EVENT_KEY).orderBy("received_at", F.col("msg_id").asc_nulls_first())
+        gap = S.seconds_between(F.lag("received_at").over(w), F.col("received_at"))
+        marked = rows.withColumn("_emit", ~F.col("_old") & (gap.isNull() | (gap > F.lit(horizon_s))))
+        marked = marked.persist()
+        try:
+            marked.where("_emit").select("msg_id", *S.EVENT_KEY, "received_at") \
+                .write.mode("overwrite").parquet(f"{root}/emitted/epoch={epoch}")
+            newest = marked.agg(F.max("received_at")).first()[0]
+            if newest is None:
+                return
+            keep = F.col("last_received") >= F.lit(newest) - F.expr(f"INTERVAL {int(horizon_s)} SECONDS")
+            (marked.groupBy(*S.EVENT_KEY).agg(F.max("received_at").alias("last_received"))
+                   .where(keep).write.mode("overwrite").parquet(f"{root}/state/epoch={epoch}"))
+        finally:
+            marked.unpersist()
+    return run
 
-def run_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
+
+def run_dedup(spark: SparkSession, source: str, root: str, checkpoint: str,
               horizon_s: float = 3600.0, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Write emitted messages to ``out`` (exactly once through the checkpoint)."""
-    stream = dedup_stream(message_stream(spark, source, max_files_per_trigger), horizon_s)
-    q = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start(out))
-    q.awaitTermination()
-    return spark.read.schema(DEDUP_OUT).parquet(out)
+    """Deduplicate the message stream by arrival time; returns every emitted message.
+
+    A message is emitted unless the previous-arriving copy of its event arrived within
+    ``horizon_s`` before it. Messages must arrive in received_at order across batches.
+    """
+    _run(message_stream(spark, source, max_files_per_trigger), dedup_batch(root, horizon_s),
+         checkpoint)
+    if not path_exists(spark, f"{root}/emitted"):
+        return spark.createDataFrame([], DEDUP_OUT)
+    return spark.read.schema(DEDUP_OUT + ", epoch int").parquet(f"{root}/emitted").drop("epoch")

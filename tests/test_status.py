@@ -172,6 +172,8 @@ def test_dedup_stream_matches_batch_rule(spark, messages):
     work = new_work_dir(spark, "test_dedup_stream")
     src = split_into_files(spark, sample_messages(), f"{work}/src", 3)
     got = L.run_dedup(spark, f"{src}/*", f"{work}/out", f"{work}/ck", 3600.0, max_files_per_trigger=1)
+    again = L.run_dedup(spark, f"{src}/*", f"{work}/out", f"{work}/ck", 3600.0, max_files_per_trigger=1)
+    assert again.count() == got.count()
     want = S.dedup_emissions(S.valid_messages(messages))
     assert sorted(r["msg_id"] for r in got.collect()) == sorted(r["msg_id"] for r in want.collect())
 
