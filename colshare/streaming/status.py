@@ -132,30 +132,40 @@ def stage_times(ev: DataFrame) -> DataFrame:
         *[F.min(F.when(F.col("stage") == s, F.col("event_time"))).alias(f"t_{k}")
           for k, s in STAGES.items() if k != "started"])
     t = firsts.join(done, "execution_id", "left_semi")
-    total = seconds_between(F.col("t_started"), F.col("t_completed"))
-    cluster = seconds_between(F.col("t_cluster_init"), F.col("t_cluster_ready"))
-    device = seconds_between(F.col("t_device_creation"), F.col("t_devices_ready"))
-    algo = seconds_between(F.col("t_execution"), F.col("t_completed"))
-    return t.select("execution_id", total.alias("total"), cluster.alias("cluster_init"),
-                    device.alias("device_init"), algo.alias("algorithm"))
+    spans = {"total": ("t_started", "t_completed"), "cluster_init": ("t_cluster_init", "t_cluster_ready"),
+             "device_init": ("t_device_creation", "t_devices_ready"),
+             "algorithm": ("t_execution", "t_completed")}
+    us = {k: (F.unix_micros(b) - F.unix_micros(a)) for k, (a, b) in spans.items()}
+    return t.select("execution_id", *[(us[k] / F.lit(1_000_000.0)).alias(k) for k in spans],
+                    *[us[k].alias(f"{k}_us") for k in spans])
+
+
+def _exact(us: Column, scale: int, factor: int = 1, over: Column | None = None) -> Column:
+    """Round (us * factor / over) or (us / 1e6) to ``scale`` decimals, half away from zero,
+    in decimal arithmetic on exact microsecond counts."""
+    num = (us * F.lit(factor)).cast("decimal(38,0)")
+    den = over.cast("decimal(38,0)") if over is not None else F.lit(1_000_000).cast("decimal(38,0)")
+    return F.round(num / den, scale).cast("double")
 
 
 def timing_report(times: DataFrame) -> DataFrame:
     """Rounded seconds (2 decimals) and shares (1 decimal, from unrounded values) of
-    :func:`stage_times`; overhead counts missing stages as 0; shares are NULL at total 0."""
-    tot = F.col("total")
-    other = (F.coalesce(F.col("cluster_init"), F.lit(0.0)) + F.coalesce(F.col("device_init"), F.lit(0.0))
-             + F.coalesce(F.col("algorithm"), F.lit(0.0)))
+    :func:`stage_times`; overhead counts missing stages as 0; shares are NULL at total 0.
+    Rounding is half away from zero on the exact microsecond values."""
+    tot = F.col("total_us")
+    other = (F.coalesce(F.col("cluster_init_us"), F.lit(0)) + F.coalesce(F.col("device_init_us"), F.lit(0))
+             + F.coalesce(F.col("algorithm_us"), F.lit(0)))
 
     def pct(c):
-        return F.round(F.when(tot != 0, F.col(c) / tot * 100), 1)
+        return F.when(tot != 0, _exact(F.col(c), 1, 100, tot))
     return times.select(
-        "execution_id", F.round(tot, 2).alias("total_s"),
-        F.round("cluster_init", 2).alias("cluster_init_s"),
-        F.round("device_init", 2).alias("device_init_s"),
-        F.round("algorithm", 2).alias("algorithm_s"), F.round(tot - other, 2).alias("overhead_s"),
-        pct("cluster_init").alias("cluster_init_pct"), pct("device_init").alias("device_init_pct"),
-        pct("algorithm").alias("algorithm_pct"))
+        "execution_id", _exact(tot, 2).alias("total_s"),
+        _exact(F.col("cluster_init_us"), 2).alias("cluster_init_s"),
+        _exact(F.col("device_init_us"), 2).alias("device_init_s"),
+        _exact(F.col("algorithm_us"), 2).alias("algorithm_s"),
+        _exact(tot - other, 2).alias("overhead_s"),
+        pct("cluster_init_us").alias("cluster_init_pct"),
+        pct("device_init_us").alias("device_init_pct"), pct("algorithm_us").alias("algorithm_pct"))
 
 
 def dag_rollup(states: DataFrame) -> DataFrame:
