@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from colshare.plans.common import job_dir, load
+from colshare.session import spread
 from colshare.streaming import status as S
 
 MESSAGES = "status_messages"
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, MESSAGES)
+    return spread(load(spark, folder, MESSAGES))
 
 
 def status_dedup(spark: SparkSession, folder: str) -> DataFrame:

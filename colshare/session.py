@@ -69,3 +69,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when it arrives in fewer
+    input partitions (a large file with few row groups), so CPU-heavy parsing uses every
+    core. Inputs that already have enough splits are returned unchanged, with no shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -18,11 +18,6 @@ from pyspark.sql import functions as F
 from colshare.functions.quantiles import exact_quantiles
 
 ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
-DATA_SCHEMA = ("stage string, task_type string, result string, error string, "
-               "error_type string, retry_count bigint")
-PAYLOAD_SCHEMA = (f"execution_id string, task_id string, subtask_id string, status string, "
-                  f"timestamp string, worker_container string, task_name string, "
-                  f"data struct<{DATA_SCHEMA}>")
 EVENT_KEY = ["execution_id", "status", "stage", "event_time"]
 TERMINAL = ("SUCCESS", "FAILURE")
 STAGES = {
@@ -40,21 +35,32 @@ def status_rank(status: Column) -> Column:
              .otherwise(F.lit(0)))
 
 
+TOP_FIELDS = ["execution_id", "task_id", "subtask_id", "status", "timestamp",
+              "worker_container", "task_name", "data"]
+DATA_FIELDS = ["stage", "task_type", "result", "error", "error_type", "retry_count"]
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``p`` (the parsed payload), ``event_time`` and ``reason`` (NULL for a valid
-    message, else ``not_json``, ``missing_field`` or ``bad_timestamp``, first that applies)."""
-    is_object = F.json_object_keys(F.col("payload")).isNotNull()
-    p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
+    """Add the payload's fields (top-level ones under their names, ``data`` fields as
+    ``d_<name>``), ``event_time`` and ``reason`` (NULL for a valid message, else
+    ``not_json``, ``missing_field`` or ``bad_timestamp``, the first that applies).
+
+    ``json_tuple`` parses each payload once for all fields; being a generator, it also keeps
+    the validity filter from being pushed below the parse and evaluated twice. Nested values
+    such as ``data.result`` come back as their JSON text.
+    """
     # Arrival times may be stored without a zone; the session runs in UTC.
-    out = messages.withColumn("received_at", F.col("received_at").cast("timestamp")) \
-        .withColumn("p", F.when(is_object, p))
-    ts = F.try_to_timestamp(F.col("p.timestamp"), F.lit(ISO_PATTERN))
-    missing = (F.col("p.execution_id").isNull() | F.col("p.status").isNull()
-               | F.col("p.timestamp").isNull())
-    reason = (F.when(F.col("p").isNull(), F.lit("not_json"))
+    base = messages.withColumn("received_at", F.col("received_at").cast("timestamp")) \
+        .withColumn("_object", F.json_object_keys(F.col("payload")).isNotNull())
+    top = base.select("*", F.json_tuple(F.col("payload"), *TOP_FIELDS).alias(*TOP_FIELDS))
+    full = top.select("*", F.json_tuple(F.col("data"), *DATA_FIELDS).alias(
+        *[f"d_{f}" for f in DATA_FIELDS]))
+    ts = F.try_to_timestamp(F.col("timestamp"), F.lit(ISO_PATTERN))
+    missing = F.col("execution_id").isNull() | F.col("status").isNull() | F.col("timestamp").isNull()
+    reason = (F.when(~F.col("_object"), F.lit("not_json"))
                .when(missing, F.lit("missing_field"))
                .when(ts.isNull(), F.lit("bad_timestamp")))
-    return out.withColumn("event_time", ts).withColumn("reason", reason)
+    return full.withColumn("event_time", ts).withColumn("reason", reason)
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -68,13 +74,12 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     """One row per usable message with the event fields flattened."""
     parsed = parse_messages(messages).where(F.col("reason").isNull())
     return parsed.select(
-        "msg_id", "channel", "received_at", "event_time",
-        F.col("p.execution_id").alias("execution_id"), F.col("p.status").alias("status"),
-        F.col("p.data.stage").alias("stage"), F.col("p.task_id").alias("task_id"),
-        F.col("p.subtask_id").alias("subtask_id"), F.col("p.worker_container").alias("worker"),
-        F.col("p.data.task_type").alias("task_type"), F.col("p.data.result").alias("result"),
-        F.col("p.data.error").alias("error"), F.col("p.data.error_type").alias("error_type"),
-        F.col("p.data.retry_count").alias("retry_count"))
+        "msg_id", "channel", "received_at", "event_time", "execution_id", "status",
+        F.col("d_stage").alias("stage"), "task_id", "subtask_id",
+        F.col("worker_container").alias("worker"), F.col("d_task_type").alias("task_type"),
+        F.col("d_result").alias("result"), F.col("d_error").alias("error"),
+        F.col("d_error_type").alias("error_type"),
+        F.col("d_retry_count").try_cast("bigint").alias("retry_count"))
 
 
 def dedup_events(valid: DataFrame) -> DataFrame:
