@@ -64,11 +64,12 @@ class LabelEncoderModel:
         types = column_types(df)
         out = df
         checks = []
+        sizes = {r["column"]: r["count"] for r in
+                 self.classes.groupBy("column").count().collect()}
         for i, c in enumerate(self.columns):
             vocab = self.classes.where(F.col("column") == c).select(
                 F.col("class").alias(f"_cls{i}"), F.col("code").alias(f"_code{i}"))
-            size = vocab.count()
-            if size <= BROADCAST_VOCAB_LIMIT:
+            if sizes.get(c, 0) <= BROADCAST_VOCAB_LIMIT:
                 vocab = F.broadcast(vocab)
             out = out.withColumn(f"_txt{i}", value_text(c, types[c]))
             out = out.join(vocab, F.col(f"_txt{i}") == F.col(f"_cls{i}"), "left")

@@ -28,6 +28,13 @@ def matched_members(spark: SparkSession, folder: str) -> PartyFrame:
                      PARTY_B: load_party(spark, folder, PARTY_B)}, [MEMBER_KEY])
 
 
+def matched_table(spark: SparkSession, folder: str, work: str) -> PartyFrame:
+    """The matched member table written once under ``work`` and read back, for jobs that
+    scan it several times (fit, then apply)."""
+    frame = matched_members(spark, folder)
+    return frame.with_df(materialize(frame.df, f"{work}/matched"))
+
+
 def output_paths(work: str, frame: PartyFrame, step: str = "out") -> dict[str, str]:
     return {p: f"{work}/{step}/{p}" for p in frame.parties}
 

@@ -12,26 +12,36 @@ from pyspark.sql import functions as F
 
 from colshare.functions.values import INTEGRAL_TYPES, column_types, plain_double_text
 from colshare.operators.binning import bin_summary, fit_equal_width, fit_quantile
-from colshare.operators.encoding import class_counts, fit_label_encoder, fit_onehot, rank_classes
+from colshare.operators.encoding import (LabelEncoderModel, class_counts, fit_label_encoder,
+                                         fit_onehot, rank_classes)
 from colshare.operators.imputation import fit_fill, mode_values
 from colshare.operators.scaling import (StandardScalerModel, fit_minmax_scaler,
                                         fit_standard_scaler)
 from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, PARTY_C, job_dir, load_party,
-                                   matched_members, write_and_reload)
+                                   matched_members, matched_table, write_and_reload)
 
 NUMERIC_FEATURES = ["age", "income", "f0", "f1", "f2", "education_years", "work_years", "f6", "f7"]
 FIRST_HALF = ["Jan", "Feb", "Mar", "Apr", "May", "Jun"]
 
 
+def apply(model, df: DataFrame) -> DataFrame:
+    """Apply a model fitted on ``df`` itself; label encoders then cannot meet unseen
+    values, so the check for them is skipped."""
+    if isinstance(model, LabelEncoderModel):
+        return model.transform(df, unseen="null")
+    return model.transform(df)
+
+
 def run_matched(spark: SparkSession, folder: str, job: str, columns: list[str], fit,
                 owners_update=None) -> DataFrame:
     """Fit on the matched table, apply, write per-party outputs, return id + ``columns``."""
-    frame = matched_members(spark, folder)
+    work = job_dir(spark, job)
+    frame = matched_table(spark, folder, work)
     model = fit(frame.df)
-    out = frame.with_df(model.transform(frame.df))
+    out = frame.with_df(apply(model, frame.df))
     if owners_update is not None:
         out = out.with_df(out.df, owners_update(frame, model))
-    back = write_and_reload(spark, out, job_dir(spark, job))
+    back = write_and_reload(spark, out, work)
     return back.df.select(MEMBER_KEY, *columns)
 
 
@@ -58,7 +68,8 @@ def label_encoder_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def onehot_encoder_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace education (party B) and gender (party A) by 0/1 indicator columns."""
-    frame = matched_members(spark, folder)
+    work = job_dir(spark, "onehot_encoder")
+    frame = matched_table(spark, folder, work)
     model = fit_onehot(frame.df, ["education", "gender"])
     names = model.names([c for c in frame.df.columns if c not in model.columns])
     owners = {c: p for c, p in frame.owners.items() if c not in model.columns}
@@ -66,7 +77,7 @@ def onehot_encoder_job(spark: SparkSession, folder: str) -> DataFrame:
         for n, _ in names[c]:
             owners[n] = frame.owners[c]
     out = frame.with_df(model.transform(frame.df), owners)
-    back = write_and_reload(spark, out, job_dir(spark, "onehot_encoder"))
+    back = write_and_reload(spark, out, work)
     generated = [n for c in model.columns for n, _ in names[c]]
     return back.df.select(MEMBER_KEY, *generated)
 
@@ -102,7 +113,7 @@ def preprocess_chain(spark: SparkSession, folder: str) -> DataFrame:
     previous step's per-party outputs."""
     cols = ["income", "f1", "work_years", "f7"]
     work = job_dir(spark, "preprocess_chain")
-    frame = matched_members(spark, folder)
+    frame = matched_table(spark, folder, work)
     filled = frame.with_df(fit_fill(frame.df, cols, "mean").transform(frame.df))
     step1 = write_and_reload(spark, filled, work, "filled")
     scaled = step1.with_df(fit_standard_scaler(step1.df, cols).transform(step1.df))

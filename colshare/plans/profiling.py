@@ -12,7 +12,7 @@ from colshare.operators.matching import intersect
 from colshare.operators.scaling import fit_standard_scaler
 from colshare.operators.statistics import pearson_matrix, table_statistics, vif
 from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, PARTY_C, job_dir, load,
-                                   load_party, matched_members)
+                                   load_party, matched_members, matched_table)
 from colshare.plans.preparation import NUMERIC_FEATURES
 from colshare.sources.reports import read_report, write_report
 
@@ -28,7 +28,7 @@ def reported(df: DataFrame, job: str) -> DataFrame:
 
 def table_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every non-key column of the matched member table, written as a report."""
-    m = matched_members(spark, folder).df
+    m = matched_table(spark, folder, job_dir(spark, "table_statistics")).df
     cols = [c for c in m.columns if c != MEMBER_KEY]
     return reported(table_statistics(m, cols), "table_statistics")
 
@@ -71,7 +71,7 @@ def member_profile_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Standardise income, f0, work_years, f6 over matched members and profile raw and
     scaled values per column."""
     cols = ["income", "f0", "work_years", "f6"]
-    m = matched_members(spark, folder).df
+    m = matched_table(spark, folder, job_dir(spark, "member_profile")).df
     model = fit_standard_scaler(m, cols)
     scaled = model.transform(m, suffix="_s")
     types = column_types(scaled)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from colshare.streaming import status as S
 from colshare.streaming.store import bucket_of, explode_store, merge_events, overwrite_buckets
+from colshare.session import spread
 from colshare.sources.models import path_exists
 
 MESSAGE_SCHEMA = "msg_id bigint, channel string, received_at timestamp, payload string"
@@ -46,7 +47,7 @@ def listener_batch(root: str):
     """The micro-batch function of the listener, writing under ``root``."""
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        parsed = batch.persist()
+        parsed = spread(batch).persist()
         try:
             S.quarantine(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/epoch={epoch}")
             ev = S.dedup_events(S.valid_messages(parsed))
@@ -71,7 +72,7 @@ def run_listener(spark: SparkSession, source: str, root: str, checkpoint: str,
 def timing_batch(root: str):
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        ev = S.dedup_events(S.valid_messages(batch))
+        ev = S.dedup_events(S.valid_messages(spread(batch)))
         merged, touched = merge_events(spark, f"{root}/store", ev, f"{root}/staging/store")
         if not touched:
             return
@@ -104,7 +105,7 @@ def rollup_batch(root: str):
     the DAGs those executions belong to from all their executions' states."""
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        ev = S.dedup_events(S.valid_messages(batch))
+        ev = S.dedup_events(S.valid_messages(spread(batch)))
         merged, touched = merge_events(spark, f"{root}/store", ev, f"{root}/staging/store")
         if not touched:
             return
@@ -168,7 +169,7 @@ def dedup_batch(root: str, horizon_s: float):
 
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        valid = S.valid_messages(batch).select("msg_id", *S.EVENT_KEY, "received_at")
+        valid = S.valid_messages(spread(batch)).select("msg_id", *S.EVENT_KEY, "received_at")
         prev = _latest_version(spark, f"{root}/state", epoch)
         rows = valid.withColumn("_old", F.lit(False))
         if prev is not None:
