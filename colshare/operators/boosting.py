@@ -55,11 +55,16 @@ def check_params(params: dict | None) -> dict:
 
 @dataclass
 class Node:
+    """A tree node. A node without a feature is a leaf; a leaf without a weight adds 0, and
+    a split without a threshold sends every row to its default side. ``party`` is kept as
+    given when a model is read from a node table."""
+
     node: int
     feature: str | None = None
     threshold: float | None = None
     default_left: bool | None = None
     leaf_weight: float | None = None
+    party: str | None = None
 
 
 @dataclass
@@ -82,12 +87,17 @@ class TreeEnsemble:
         nodes = self.trees[t]
 
         def walk(n: int) -> str:
-            nd = nodes[n]
+            nd = nodes.get(n)
+            if nd is None:
+                return "0.0"
             if nd.feature is None:
-                return repr(float(nd.leaf_weight))
+                return repr(float(nd.leaf_weight)) if nd.leaf_weight is not None else "0.0"
             x = f"`{column_of[nd.feature]}`"
             left, right = walk(2 * n + 1), walk(2 * n + 2)
-            return (f"(CASE WHEN {x} IS NULL THEN {left if nd.default_left else right} "
+            default = left if nd.default_left else right
+            if nd.threshold is None:
+                return default
+            return (f"(CASE WHEN {x} IS NULL THEN {default} "
                     f"WHEN {x} < {float(nd.threshold)!r} THEN {left} ELSE {right} END)")
         return walk(0)
 
@@ -124,11 +134,11 @@ class TreeEnsemble:
         for t, nodes in enumerate(self.trees):
             for n in sorted(nodes):
                 nd = nodes[n]
-                if nd.feature is None:
-                    rows.append((t, n, None, None, None, None, float(nd.leaf_weight)))
-                else:
-                    rows.append((t, n, self.owners.get(nd.feature), nd.feature,
-                                 float(nd.threshold), bool(nd.default_left), None))
+                party = nd.party if nd.party is not None else self.owners.get(nd.feature)
+                rows.append((t, n, party, nd.feature,
+                             None if nd.threshold is None else float(nd.threshold),
+                             nd.default_left,
+                             None if nd.leaf_weight is None else float(nd.leaf_weight)))
         return rows
 
     def node_table(self, spark) -> DataFrame:
@@ -137,8 +147,9 @@ class TreeEnsemble:
     @property
     def depth(self) -> int:
         def d(nodes, n):
-            nd = nodes[n]
-            return 0 if nd.feature is None else 1 + max(d(nodes, 2 * n + 1), d(nodes, 2 * n + 2))
+            nd = nodes.get(n)
+            return 0 if nd is None or nd.feature is None else \
+                1 + max(d(nodes, 2 * n + 1), d(nodes, 2 * n + 2))
         return max((d(t, 0) for t in self.trees), default=0)
 
 
@@ -152,8 +163,10 @@ def from_node_rows(rows, base_score: float, objective: str, owners=None) -> Tree
     trees: dict[int, dict[int, Node]] = {}
     feats: list[str] = []
     for r in rows:
+        party = (r.asDict() if hasattr(r, "asDict") else dict(r)).get("party")
         trees.setdefault(int(r["tree"]), {})[int(r["node"])] = Node(
-            int(r["node"]), r["feature"], r["threshold"], r["default_left"], r["leaf_weight"])
+            int(r["node"]), r["feature"], r["threshold"], r["default_left"], r["leaf_weight"],
+            party)
         if r["feature"] and r["feature"] not in feats:
             feats.append(r["feature"])
     ordered = [trees[t] for t in sorted(trees)]
