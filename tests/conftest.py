@@ -66,6 +66,10 @@ def rows_of(records, digits: int = 6) -> Counter:
     return Counter(tuple(norm(x, digits) for x in r) for r in records)
 
 
+def rows_key(t):
+    return tuple(float(f"{v:.4g}") if isinstance(v, float) else v for v in t)
+
+
 def duckdb_rows(folder: str, sql: str):
     import duckdb
 
@@ -77,8 +81,23 @@ def duckdb_rows(folder: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def _close(x, y, rel: float = 1e-6) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= rel * max(1.0, abs(x), abs(y))
+    return x == y
+
+
 def assert_same_rows(got, want, digits: int = 6):
+    """Rows equal as multisets, numbers within a relative 1e-6."""
     a, b = rows_of(got, digits), rows_of(want, digits)
+    if a == b:
+        return
+    # Values rounded differently at the last digit: align sorted rows, compare with tolerance.
+    ra = sorted((tuple(norm(x, 12) for x in r) for r in got), key=lambda t: tuple(map(str, rows_key(t))))
+    rb = sorted((tuple(norm(x, 12) for x in r) for r in want), key=lambda t: tuple(map(str, rows_key(t))))
+    if len(ra) == len(rb) and all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+                                  for x, y in zip(ra, rb)):
+        return
     if a != b:
         only_a = list((a - b).elements())[:5]
         only_b = list((b - a).elements())[:5]
