@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from colshare.functions.ordering import running_aggregate
 from colshare.functions.values import FLOATING_TYPES, column_types, require_columns, value_text

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshare.operators.assemble import assemble, assemble_positional, unique_rows
-from colshare.operators.matching import common_keys, intersect, intersect_checked, precheck
+from colshare.operators.assemble import assemble_positional, unique_rows
+from colshare.operators.matching import intersect, intersect_checked, precheck
 from colshare.operators.tokens import digest_keys, match_digests
 from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, PARTY_C, job_dir, load_party,
-                                   matched_members, write_and_reload)
+                                   matched_members)
 from colshare.sources.tables import read_table, write_parties, write_table
 
 ID_KEYS = {PARTY_A: [MEMBER_KEY], PARTY_B: [MEMBER_KEY]}
@@ -17,10 +17,6 @@ MONTH_KEYS = {PARTY_A: ["uid", "month"], PARTY_C: ["user_key", "month"]}
 COUNT_SCHEMA = "party string, original_count bigint, intersection_count bigint, receiver_count bigint"
 
 
-def _counts(df: DataFrame) -> int:
-    return df.count()
-
-
 def validate_maps(keys: dict, inputs: dict, outputs: dict, receiver: str | None) -> None:
     """Key, input and output maps must name the same parties; the receiver is one of them."""
     if not keys or not inputs or not outputs:
