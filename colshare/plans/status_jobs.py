@@ -68,6 +68,13 @@ def status_worker_load(spark: SparkSession, folder: str) -> DataFrame:
     return S.worker_load(ev, S.stage_times(ev))
 
 
+def status_dag_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per DAG: finished executions, mean total seconds, median and 95th-percentile
+    algorithm seconds, to spot slow pipelines."""
+    ev = S.events(messages(spark, folder))
+    return S.dag_timing(S.stage_times(ev), S.execution_state(ev))
+
+
 def status_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Messages behind a 30-minute event-time watermark in arrival order; also written to
     a side table."""

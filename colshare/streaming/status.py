@@ -293,3 +293,21 @@ def dedup_emissions(valid: DataFrame, horizon_s: float = 3600.0) -> DataFrame:
     return valid.select("msg_id", *EVENT_KEY, "received_at", prev.alias("_prev")).where(
         F.col("_prev").isNull()
         | (seconds_between(F.col("_prev"), F.col("received_at")) > F.lit(horizon_s))).drop("_prev")
+
+
+def dag_timing(times: DataFrame, states: DataFrame) -> DataFrame:
+    """Per DAG (task_id of the execution's latest event): finished executions, mean total
+    seconds and the interpolated median and 95th percentile of algorithm seconds. The
+    percentiles come from :func:`exact_quantiles`, which stays exact and bounded in memory
+    even when one DAG holds a large share of all executions."""
+    t = times.join(states.select("execution_id", "task_id"), "execution_id").where(
+        F.col("task_id").isNotNull())
+    per = t.groupBy("task_id").agg(F.count(F.lit(1)).alias("completed"),
+                                   F.avg("total").alias("mean_total_s"))
+    q = exact_quantiles(t.select("task_id", F.col("algorithm").alias("value"))
+                        .where(F.col("value").isNotNull()), [0.5, 0.95], ["task_id"])
+    wide = q.groupBy("task_id").agg(
+        F.max(F.when(F.col("p_index") == 0, F.col("q"))).alias("median_algorithm_s"),
+        F.max(F.when(F.col("p_index") == 1, F.col("q"))).alias("p95_algorithm_s"))
+    return per.join(wide, "task_id", "left").select(
+        "task_id", "completed", "mean_total_s", "median_algorithm_s", "p95_algorithm_s")

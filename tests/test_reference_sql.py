@@ -70,6 +70,7 @@ JOBS = {
     "xgb_claim_evaluate": modeling.xgb_claim_evaluate,
     "boost_stump": modeling.boost_stump,
     "preprocess_chain": preparation.preprocess_chain,
+    "status_dag_timing": status_jobs.status_dag_timing,
 }
 
 
