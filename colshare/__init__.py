@@ -10,5 +10,17 @@ Everything runs inside one Spark application, so the library reproduces results
 output routing between parties; it offers no cryptographic privacy between them.
 """
 
+import sys
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# The few functions that run inside Python workers (per-partition passes of mapInPandas)
+# are shipped with their tasks by value, so executors need no installed copy of this
+# package and need not see the driver's import path.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
