@@ -13,8 +13,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from colshare.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -25,6 +23,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from colshare.session import build_session
+
     s = build_session("local[8]", 8, extra={"spark.ui.showConsoleProgress": "false"})
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
