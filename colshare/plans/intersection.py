@@ -9,7 +9,7 @@ from colshare.operators.assemble import assemble_positional, unique_rows
 from colshare.operators.matching import intersect, intersect_checked, precheck
 from colshare.operators.tokens import digest_keys, match_digests
 from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, PARTY_C, job_dir, load_party,
-                                   matched_members)
+                                   matched_members, matched_table)
 from colshare.sources.tables import read_table, write_parties, write_table
 
 ID_KEYS = {PARTY_A: [MEMBER_KEY], PARTY_B: [MEMBER_KEY]}
@@ -135,8 +135,8 @@ def vertical_assemble(spark: SparkSession, folder: str) -> DataFrame:
 def party_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write the matched table back out as one output per party (key plus own columns) and
     report (party, column, rows) for every column written."""
-    frame = matched_members(spark, folder)
     work = job_dir(spark, "party_split")
+    frame = matched_table(spark, folder, work)
     paths = write_parties(frame, {p: f"{work}/{p}" for p in frame.parties})
     rows = []
     for p, path in paths.items():
