@@ -76,19 +76,22 @@ class Intersection:
 
 def intersect(parties: dict[str, DataFrame], keys: dict[str, list[str]],
               receiver: str | None = None, broadcast_result: bool = False,
-              sort: bool = False) -> Intersection:
+              sort: bool = False, common: DataFrame | None = None) -> Intersection:
     """Intersect parties on their key columns.
 
     With no receiver every party receives its output and the first party is the nominal
     receiver; with ``broadcast_result`` every party receives as well. ``sort`` orders each
     output by its key columns ascending, so that sorted outputs line up row by row.
+    ``common`` may pass a key set already computed by :func:`common_keys` (for example a
+    materialised one reused by several deliveries).
     """
     _validate(parties, keys, receiver)
     names = list(parties)
     if receiver is None:
         receiver, broadcast_result = names[0], True
     receivers = names if broadcast_result else [receiver]
-    common = common_keys(parties, keys)
+    if common is None:
+        common = common_keys(parties, keys)
     outputs = {}
     for p in receivers:
         out = matched_rows(parties[p], list(keys[p]), common)

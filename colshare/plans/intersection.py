@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshare.operators.assemble import assemble_positional, unique_rows
-from colshare.operators.matching import intersect, intersect_checked, precheck
+from colshare.operators.matching import common_keys, intersect, intersect_checked, precheck
+from colshare.session import materialize
 from colshare.operators.tokens import digest_keys, match_digests
 from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, PARTY_C, job_dir, load_party,
                                    matched_members, matched_table)
@@ -86,9 +87,10 @@ def intersect_receiver(spark: SparkSession, folder: str) -> DataFrame:
     as receiver, and with no receiver (everyone, party A nominal)."""
     parties = {PARTY_A: load_party(spark, folder, PARTY_A), PARTY_B: load_party(spark, folder, PARTY_B)}
     work = job_dir(spark, "intersect_receiver")
+    common = materialize(common_keys(parties, ID_KEYS), f"{work}/common")
     rows = []
     for run, receiver, bcast in ((1, PARTY_B, False), (2, PARTY_B, True), (3, None, False)):
-        res = intersect(parties, ID_KEYS, receiver=receiver, broadcast_result=bcast)
+        res = intersect(parties, ID_KEYS, receiver=receiver, broadcast_result=bcast, common=common)
         for p in parties:
             if p in res.receivers:
                 path = f"{work}/run{run}/{p}"
