@@ -5,9 +5,13 @@ Each function takes (spark, folder) and returns one row per document of the whol
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from colshare.llm import host_rules, licenses, mixing, order_minhash, placement
+from colshare.llm import host_rules, huffman, licenses, mixing, order_minhash, placement
 from colshare.session import new_work_dir
 
 MIX = {"weights": (3.0, 1.0, 2.0), "share": 1.5, "max_epochs": 2.0, "seed": 17}
@@ -42,3 +46,11 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices of each document: counted places of fixed phrases, and rule labels."""
     return licenses.scan_licenses(documents(spark, folder))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, size and checksum in Huffman-coded files of token ids."""
+    path = new_work_dir(spark, "token-files")
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
+    huffman.write_tokens(documents(spark, folder), path, definition, end=1)
+    return huffman.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
