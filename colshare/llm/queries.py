@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshare.llm import host_rules, huffman, licenses, mixing, order_minhash, placement
+from colshare.llm import host_rules, huffman, licenses, mixing, near_dedup, order_minhash, placement
 from colshare.session import new_work_dir
 
 MIX = {"weights": (3.0, 1.0, 2.0), "share": 1.5, "max_epochs": 2.0, "seed": 17}
@@ -54,3 +54,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
     huffman.write_tokens(documents(spark, folder), path, definition, end=1)
     return huffman.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near-duplicates by two-word shingles, and whether it stays."""
+    return near_dedup.near_duplicates(documents(spark, folder), shingle_words=2).select(
+        "doc_id", "n_shingles", "component_id", "kept")
