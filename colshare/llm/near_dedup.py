@@ -6,9 +6,10 @@ in a packed signature: counting equal ones, less those that agree by chance, est
 similarity of a candidate pair. Pairs that can reach the limit by that estimate are confirmed on the
 whole texts. Two sets with 80 % in common share no band once in three million cases.
 
-Documents with equal sets are one node from the start. Within a band's bucket every node is first
-compared with one hub; only nodes that are still unconnected to others in their bucket are then
-compared with those. So a group of many copies costs as many comparisons as it has members.
+Documents with equal sets are one node from the start. For a few rounds, each band's bucket has a
+hub, and every node is confirmed against the hub that it is most like. Only nodes that are then
+still unconnected to others in a bucket are compared with all of those. So a group of many copies
+costs few comparisons for each member, and no link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ BANDS = HASHES // BAND_ROWS
 CHANCE = 2.0 ** -KEPT_BITS
 # Four standard errors of the estimate at a similarity of 0.8.
 SLACK = 0.14
+HUB_ROUNDS = 3
 
 
 def _sign(size: int):
@@ -128,8 +130,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least"),
         F.min("bits").alias("bits"), F.min("bands").alias("bands")), work + "/nodes")
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).where("hub != _last")
-    shared = materialize(banded.join(hubs.drop("_last"), "band"), work + "/shared")
+    full = banded.groupBy("band").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("band")
+    shared = materialize(banded.join(full, "band"), work + "/shared")
     signatures = nodes.select("node", "bits")
 
     def likely(pairs: DataFrame) -> DataFrame:
@@ -146,18 +148,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         read = pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return materialize(read.mapInArrow(_confirm(shingle_words, percent), "a binary, b binary"), f"{work}/{name}")
 
-    # Each node with the hub that it is most like.
-    to_hubs = likely(shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
-    best = to_hubs.groupBy("b").agg(F.max(F.struct("near", "a"))["a"].alias("a"))
-    links = confirmed(best, "hub-links")
-    roots = materialize(connected_components(links, work + "/hub-components"), work + "/hub-roots")
-    # What is still apart within a bucket.
-    placed = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    split = placed.groupBy("band").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("band")
-    apart = materialize(placed.join(split, "band"), work + "/apart")
-    left, right = apart.toDF("band", "a", "root_a"), apart.toDF("band", "b", "root_b")
-    across = likely(left.join(right, "band").where("root_a < root_b").select("a", "b").distinct())
-    more = confirmed(across, "more-links")
+    def apart(links: DataFrame | None, name: str) -> DataFrame:
+        """Members of the buckets in which not all nodes are connected yet."""
+        if links is None:
+            return shared.withColumn("root", F.col("node"))
+        roots = materialize(connected_components(links, f"{work}/{name}-components"), f"{work}/{name}-roots")
+        placed = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+        split = placed.groupBy("band").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("band")
+        return materialize(placed.join(split, "band"), f"{work}/{name}-apart")
+
+    links, rest = None, apart(None, "start")
+    for turn in range(HUB_ROUNDS):
+        # Another hub for each bucket in each round; a node is held against the one it is most like.
+        hubs = rest.groupBy("band").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "band", "node"), "node", "root")).alias("hub"))
+        pairs = rest.join(hubs, "band").where("root != hub.root").select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
+        best = likely(pairs.distinct()).groupBy("b").agg(F.max(F.struct("near", "a"))["a"].alias("a"))
+        found = confirmed(best, f"links-{turn}")
+        links = links.unionByName(found) if links else found
+        rest = apart(links, f"round-{turn}")
+    left, right = rest.toDF("band", "a", "root_a"), rest.toDF("band", "b", "root_b")
+    more = confirmed(likely(left.join(right, "band").where("root_a < root_b").select("a", "b").distinct()), "links-across")
     roots = connected_components(links.unionByName(more), work + "/components")
     members = nodes.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
     named = members.join(members.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
