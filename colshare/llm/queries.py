@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshare.llm import host_rules, huffman, licenses, mixing, near_dedup, order_minhash, placement
+from colshare.llm import host_rules, huffman, licenses, line_dedup, mixing, near_dedup, order_minhash, placement
 from colshare.session import new_work_dir
 
 MIX = {"weights": (3.0, 1.0, 2.0), "share": 1.5, "max_epochs": 2.0, "seed": 17}
@@ -60,3 +60,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-duplicates by two-word shingles, and whether it stays."""
     return near_dedup.near_duplicates(documents(spark, folder), shingle_words=2).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that ten documents or more hold."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    index = line_dedup.update_index(docs, new_work_dir(spark, "line-index"))
+    return line_dedup.drop_shared_lines(docs, index, min_docs=10).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

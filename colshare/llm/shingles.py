@@ -60,17 +60,19 @@ class Hasher:
 
     def words(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For all words in order: text index, first byte, end byte, 64-bit hash."""
-        self._grow(len(data) + 1)
         low = self.classes[data]
         inside = np.concatenate([[False], low > 0, [False]])
         cut = np.zeros(len(data) + 1, bool)  # texts end here, so words do
         cut[ends] = True
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut) & np.append(low > 0, False))
         stops = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-        run = np.concatenate([np.zeros(1, "uint64"), np.cumsum(low * self.powers[: len(data)], dtype="uint64")])
-        return np.searchsorted(ends, starts, "right"), starts, stops, self.prefix_hash(run, starts, stops)
+        return np.searchsorted(ends, starts, "right"), starts, stops, self.spans(low, starts, stops)
 
-    def prefix_hash(self, run: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    def spans(self, low: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Hashes of stretches of a chunk's bytes; equal bytes give equal hashes wherever they stand."""
+        self._grow(len(low) + 1)
+        run = np.zeros(len(low) + 1, "uint64")
+        np.cumsum((low + np.uint64(1)) * self.powers[: len(low)], out=run[1:])
         return mix((run[stops] - run[starts]) * self.inverse[starts] + np.uint64(1))
 
 
