@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshare.llm import host_rules, huffman, licenses, line_dedup, mixing, near_dedup, order_minhash, placement
+from colshare.llm import host_rules, huffman, licenses, line_dedup, mixing, near_dedup, order_minhash, placement, toxicity
 from colshare.session import new_work_dir
 
 MIX = {"weights": (3.0, 1.0, 2.0), "share": 1.5, "max_epochs": 2.0, "seed": 17}
@@ -68,3 +68,20 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     index = line_dedup.update_index(docs, new_work_dir(spark, "line-index"))
     return line_dedup.drop_shared_lines(docs, index, min_docs=10).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out():
+    """One document in five is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return toxicity.train(documents(spark, folder), labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity by a model learned from four fifths of the labels."""
+    scored = toxicity.score_documents(documents(spark, folder).select("doc_id", "text"), toxicity_model(spark, folder))
+    return scored.select("row.doc_id", "score", "spans").select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
