@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshare.llm import host_rules, huffman, licenses, line_dedup, mixing, near_dedup, order_minhash, placement, toxicity
+from colshare.llm import host_rules, huffman, lattice, licenses, line_dedup, mixing, near_dedup, order_minhash, placement, toxicity
 from colshare.session import new_work_dir
 
 MIX = {"weights": (3.0, 1.0, 2.0), "share": 1.5, "max_epochs": 2.0, "seed": 17}
@@ -85,3 +85,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_documents(documents(spark, folder).select("doc_id", "text"), toxicity_model(spark, folder))
     return scored.select("row.doc_id", "score", "spans").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def piece_table() -> lattice.PieceTable:
+    return lattice.PieceTable.from_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's subword pieces, and whether decoding them gives its text again."""
+    docs, table = documents(spark, folder).select("doc_id", "text"), piece_table()
+    coded = lattice.decode_pieces(lattice.encode_pieces(docs, table), table)
+    same = F.col("decoded") == F.coalesce("row.text", F.lit(""))
+    return coded.select("row.doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
