@@ -52,16 +52,18 @@ def require_columns(df: DataFrame, columns, what: str = "column") -> None:
 def plain_double_text(col: Column) -> Column:
     """Shortest round-tripping decimal text of a double, in plain (non-exponent) notation.
 
-    Spark prints doubles outside [1e-3, 1e7) in scientific notation (``1.0E7``); those are
-    rewritten through an exact decimal and trimmed to at least one fractional digit.
+    Spark prints doubles outside [1e-3, 1e7) in scientific notation (``1.5E20``). The digits of
+    those are kept as they are, and only the decimal point moves.
     """
     s = col.cast("string")
-    # Values in scientific form go through an exact decimal; trailing zeros are trimmed and
-    # one fractional digit is kept. Magnitudes beyond the decimal's range keep Spark's text.
-    as_dec = F.regexp_replace(
-        F.regexp_replace(s.try_cast(T.DecimalType(38, 20)).cast("string"), r"0+$", ""),
-        r"\.$", ".0")
-    return F.when(s.contains("E"), F.coalesce(as_dec, s)).otherwise(s)
+    part = lambda i: F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    power = F.coalesce(part(4).try_cast("int"), F.lit(0))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(part(2) != "", F.concat(part(1), F.when(power < 0, small).otherwise(large))).otherwise(s)
 
 
 def value_text(c: str, dtype: T.DataType) -> Column:

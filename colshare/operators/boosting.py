@@ -94,11 +94,11 @@ class TreeEnsemble:
                 return repr(float(nd.leaf_weight)) if nd.leaf_weight is not None else "0.0"
             x = f"`{column_of[nd.feature]}`"
             left, right = walk(2 * n + 1), walk(2 * n + 2)
-            default = left if nd.default_left else right
             if nd.threshold is None:
-                return default
-            return (f"(CASE WHEN {x} IS NULL THEN {default} "
-                    f"WHEN {x} < {float(nd.threshold)!r} THEN {left} ELSE {right} END)")
+                return left if nd.default_left else right
+            side = "true" if nd.default_left else "false"
+            return (f"(CASE WHEN coalesce({x} < {float(nd.threshold)!r}, {side}) "
+                    f"THEN {left} ELSE {right} END)")
         return walk(0)
 
     def with_margin(self, df: DataFrame, name: str = "margin") -> DataFrame:
@@ -258,8 +258,8 @@ def _route(levels: list[dict], bucket_cols: list[str]) -> Column:
         fi, k, default_left = splits[n]
         b = f"`{bucket_cols[fi]}`"
         left, right = walk(2 * n + 1), walk(2 * n + 2)
-        return (f"(CASE WHEN {b} < 0 THEN {left if default_left else right} "
-                f"WHEN {b} < {int(k)} THEN {left} ELSE {right} END)")
+        known = "" if default_left else f"{b} >= 0 AND "  # a missing value has a bucket below 0
+        return f"(CASE WHEN {known}{b} < {int(k)} THEN {left} ELSE {right} END)"
     return F.expr(walk(0))
 
 

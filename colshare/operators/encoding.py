@@ -10,12 +10,15 @@ the vocabulary, broadcast when its measured size allows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colshare.functions.ordering import running_aggregate
-from colshare.functions.values import FLOATING_TYPES, column_types, require_columns, value_text
+from colshare.functions.values import (FLOATING_TYPES, column_types, nan_to_null, require_columns,
+                                       value_text)
 
 # A column's vocabulary up to this size is ranked inside one window partition.
 WINDOW_VOCAB_LIMIT = 1_000_000
@@ -95,9 +98,6 @@ def fit_label_encoder(df: DataFrame, columns: list[str]) -> LabelEncoderModel:
     return LabelEncoderModel(list(columns), classes)
 
 
-# One-hot encoding refuses columns with more categories than this; each category becomes
-# a column, so the cap bounds the width of the output table.
-MAX_ONEHOT_CATEGORIES = 1000
 DROPS = (None, "first", "if_binary")
 
 
@@ -138,6 +138,13 @@ class OneHotModel:
             out[c] = pairs
         return out
 
+    def known(self, c: str, dtype):
+        """Whether the column's value is among the fitted categories."""
+        cats = self.categories[c]
+        col = nan_to_null(c, dtype)
+        found = F.coalesce(col.isin([v for v in cats if v is not None]), F.lit(False))
+        return found | col.isNull() if None in cats else found
+
     def indicator(self, c: str, dtype, v):
         col = F.col(c)
         if isinstance(dtype, FLOATING_TYPES):
@@ -146,10 +153,20 @@ class OneHotModel:
             return col.isNull().cast("double")
         return F.coalesce((col == F.lit(v)).cast("double"), F.lit(0.0))
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace each column by its indicator columns, placed where the column was."""
+    def transform(self, df: DataFrame, unseen: str = "error") -> DataFrame:
+        """Replace each column by its indicator columns, placed where the column was.
+
+        A category that fitting never saw is an error, for which the rows are read once more;
+        ``unseen="zeros"`` gives it zeros in all its columns.
+        """
+        if unseen not in ("error", "zeros"):
+            raise ValueError(f"unseen handling must be 'error' or 'zeros', not {unseen!r}")
         require_columns(df, self.columns)
         types = column_types(df)
+        if unseen == "error":
+            known = [self.known(c, types[c]) for c in self.columns]
+            if known and not df.where(~reduce(and_, known)).isEmpty():
+                raise ValueError("categories not seen when the encoder was fitted")
         names = self.names([x for x in df.columns if x not in self.columns])
         cols = []
         for x in df.columns:
@@ -171,8 +188,8 @@ class OneHotModel:
         return df.select(*id_cols, F.inline(F.array(*cells)))
 
 
-def fit_onehot(df: DataFrame, columns: list[str], drop: str | None = None,
-               max_categories: int = MAX_ONEHOT_CATEGORIES) -> OneHotModel:
+def fit_onehot(df: DataFrame, columns: list[str], drop: str | None = None) -> OneHotModel:
+    """Collect each column's categories. They reach the driver, since each becomes a column."""
     if drop not in DROPS:
         raise ValueError(f"drop must be one of {DROPS}, not {drop!r}")
     require_columns(df, columns)
@@ -183,9 +200,7 @@ def fit_onehot(df: DataFrame, columns: list[str], drop: str | None = None,
         if isinstance(types[c], FLOATING_TYPES):
             col = F.when(F.isnan(col), F.lit(None)).otherwise(col)
         vals = (df.select(col.alias("v")).distinct()
-                  .orderBy(F.col("v").asc_nulls_last()).limit(max_categories + 1).collect())
-        if len(vals) > max_categories:
-            raise ValueError(f"column {c!r} has more than {max_categories} categories")
+                  .orderBy(F.col("v").asc_nulls_last()).collect())
         cats[c] = [r["v"] for r in vals]
     return OneHotModel(list(columns), cats, drop)
 

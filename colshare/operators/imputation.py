@@ -10,10 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from colshare.functions.quantiles import exact_quantiles, long_values
-from colshare.functions.values import (FLOATING_TYPES, as_double, column_types, is_numeric,
+from colshare.functions.values import (INTEGRAL_TYPES, as_double, column_types, is_numeric,
                                        nan_to_null, require_columns)
 
 STRATEGIES = ("mean", "median", "mode", "constant")
@@ -43,23 +42,27 @@ class FillModel:
 
 
 def mode_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column, mode, mode_text, present): the most frequent present value of each column,
+    """(column, num, txt, present, whole): the most frequent present value of each column,
     the smallest on ties (numeric order for numbers, code-point order for text)."""
     types = column_types(df)
     cells = []
     for c in columns:
         dt = types[c]
+        # Integers stay integers: doubles cannot tell large ones apart.
+        whole = F.col(c).cast("long") if isinstance(dt, INTEGRAL_TYPES) else F.lit(None).cast("long")
         num = as_double(c, dt) if is_numeric(dt) else F.lit(None).cast("double")
         txt = F.lit(None).cast("string") if is_numeric(dt) else F.col(c).cast("string")
-        cells.append(F.struct(F.lit(c).alias("column"), num.alias("num"), txt.alias("txt")))
+        cells.append(F.struct(F.lit(c).alias("column"), num.alias("num"),
+                              whole.alias("whole"), txt.alias("txt")))
     long = df.select(F.inline(F.array(*cells))).where(
         F.col("num").isNotNull() | F.col("txt").isNotNull())
-    hist = long.groupBy("column", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
+    hist = long.groupBy("column", "num", "whole", "txt").agg(F.count(F.lit(1)).alias("n"))
     best = hist.groupBy("column").agg(
-        F.min_by(F.struct("num", "txt"), F.struct((-F.col("n")).alias("k"), "num", "txt")).alias("m"),
+        F.min_by(F.struct("num", "whole", "txt"),
+                 F.struct((-F.col("n")).alias("k"), "whole", "num", "txt")).alias("m"),
         F.sum("n").alias("present"))
     return best.select("column", F.col("m.num").alias("num"), F.col("m.txt").alias("txt"),
-                       "present")
+                       "present", F.col("m.whole").alias("whole"))
 
 
 def fit_fill(df: DataFrame, columns: list[str], strategy: str = "mean",
@@ -94,8 +97,7 @@ def fit_fill(df: DataFrame, columns: list[str], strategy: str = "mean",
         if r is None:
             vals[c] = None
         elif is_numeric(types[c]):
-            v = r["num"]
-            vals[c] = int(v) if not isinstance(types[c], FLOATING_TYPES + (T.DecimalType,)) else v
+            vals[c] = r["whole"] if isinstance(types[c], INTEGRAL_TYPES) else r["num"]
         else:
             vals[c] = r["txt"]
     return FillModel(list(columns), vals, False)

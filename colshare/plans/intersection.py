@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,9 +150,11 @@ def party_split(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "party string, column string, rows bigint")
 
 
-def intersect_tokenised(spark: SparkSession, folder: str, secret: str = "colshare-demo-secret") -> DataFrame:
+def intersect_tokenised(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """A and C each export keyed digests of their (uid|user_key, month) tuples; the digests
-    alone are matched. Returns per party the matched rows and distinct matched digests."""
+    alone are matched. Returns per party the matched rows and distinct matched digests.
+    Without a ``secret`` that the parties agreed on, the run draws one of its own."""
+    secret = secret or secrets.token_hex(32)
     work = job_dir(spark, "intersect_tokenised")
     a, c = load_party(spark, folder, PARTY_A), load_party(spark, folder, PARTY_C)
     paths = {}

@@ -76,7 +76,7 @@ def onehot_encoder_job(spark: SparkSession, folder: str) -> DataFrame:
     for c in model.columns:
         for n, _ in names[c]:
             owners[n] = frame.owners[c]
-    out = frame.with_df(model.transform(frame.df), owners)
+    out = frame.with_df(model.transform(frame.df, unseen="zeros"), owners)  # fitted on these rows
     back = write_and_reload(spark, out, work)
     generated = [n for c in model.columns for n, _ in names[c]]
     return back.df.select(MEMBER_KEY, *generated)
@@ -221,7 +221,7 @@ def fill_mode(spark: SparkSession, folder: str) -> DataFrame:
         total = df.count()
         names = spark.createDataFrame([(c,) for c in cols], "column string")
         modes = mode_values(df, cols)
-        text = F.when(F.col("column").isin(integral), F.col("num").cast("bigint").cast("string")) \
+        text = F.when(F.col("column").isin(integral), F.col("whole").cast("string")) \
             .otherwise(F.coalesce(F.col("txt"), plain_double_text(F.col("num"))))
         part = F.broadcast(names).join(modes, "column", "left").select(
             "column", text.alias("mode"),

@@ -14,6 +14,7 @@ from colshare.operators.statistics import pearson_matrix, table_statistics, vif
 from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, PARTY_C, job_dir, load,
                                    load_party, matched_members, matched_table)
 from colshare.plans.preparation import NUMERIC_FEATURES
+from colshare.session import materialize
 from colshare.sources.reports import read_report, write_report
 
 RECEIVER = PARTY_B
@@ -40,7 +41,10 @@ def pearson_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def vif_job(spark: SparkSession, folder: str) -> DataFrame:
     m = matched_members(spark, folder).df
-    return reported(vif(m, NUMERIC_FEATURES), "vif")
+    work = job_dir(spark, "vif")
+    factors = materialize(vif(m, NUMERIC_FEATURES), work + "/factors")
+    write_report(factors, work + "/report")  # JSON has no infinity; the returned rows do
+    return factors
 
 
 def report_json(spark: SparkSession, folder: str) -> DataFrame:

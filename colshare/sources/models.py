@@ -15,7 +15,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshare.operators.boosting import NODE_SCHEMA, TreeEnsemble, from_node_rows
+from colshare.functions.values import nan_to_null_all
+from colshare.operators.boosting import TreeEnsemble, from_node_rows
 from colshare.operators.linear import INTERCEPT, LinearModel
 
 LINEAR_TYPE = "linear_model"
@@ -69,7 +70,8 @@ def load_linear(spark: SparkSession, path: str) -> LinearModel:
 
 
 def linear_from_rows(rows, label_party: str | None = None) -> LinearModel:
-    """A model from (reg_type, sig_type, party, feature, weight) records of one model."""
+    """A model from (reg_type, sig_type, party, feature, weight) records of one model. The
+    intercept stays with the party of its row; ``label_party`` counts if that names none."""
     feats, weights, owners, b = [], {}, {}, 0.0
     reg = sig = None
     lp = label_party
@@ -77,7 +79,7 @@ def linear_from_rows(rows, label_party: str | None = None) -> LinearModel:
         reg, sig = r["reg_type"], r["sig_type"]
         if r["feature"] == INTERCEPT:
             b = float(r["weight"])
-            lp = lp or r["party"]
+            lp = r["party"] or lp
         else:
             feats.append(r["feature"])
             weights[r["feature"]] = float(r["weight"])
@@ -118,15 +120,11 @@ def load_trees(spark: SparkSession, path: str) -> TreeEnsemble:
     return model
 
 
-def node_rows_table(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
-    return spark.createDataFrame(model.node_rows(), NODE_SCHEMA)
-
-
 def deliver_predictions(scores: DataFrame, path: str) -> int:
-    """Write ``scores`` to the receiver's output at ``path`` and return only the number of
-    rows written (counted while writing, with no second pass over the data)."""
+    """Write ``scores``, with NaN as NULL, to the receiver's output at ``path`` and return only the
+    number of rows written (counted while writing, with no second pass over the data)."""
     from pyspark.sql import Observation
 
     obs = Observation("delivered")
-    scores.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    nan_to_null_all(scores).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return int(obs.get["rows"])

@@ -9,6 +9,11 @@ from colshare.functions.values import nan_to_null_all
 from colshare.operators.frame import PartyFrame
 
 
+# What the parser puts in place of a field with nothing in it, so that it differs from a quoted
+# empty text; no text file holds it.
+MISSING = "\x00missing\x00"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -20,7 +25,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
 
     ``fmt`` is ``parquet`` or ``csv``; when omitted it follows the path's suffix (CSV
     otherwise). CSV is read with its header row and the declared ``schema``; a schema is
-    inferred only when none is given. Empty text reads as NULL and ``NaN`` as NaN, which
+    inferred only when none is given. Nothing between two commas reads as NULL, quotes with
+    nothing in them as empty text, two quotes inside quotes as one, and ``NaN`` as NaN, which
     ``nan_as_null`` turns into NULL. A missing path is an error.
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
@@ -29,7 +35,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
         df = reader.parquet(path)
     elif fmt == "csv":
         reader = spark.read.option("header", "true").option("mode", "FAILFAST") \
-            .option("nanValue", "NaN").option("nullValue", "").option("emptyValue", "") \
+            .option("nanValue", "NaN").option("nullValue", MISSING).option("emptyValue", "") \
+            .option("escape", "\"") \
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
             .option("multiLine", "true")
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
