@@ -101,7 +101,7 @@ def _markers(sample: DataFrame) -> np.ndarray:
         place, a, b = rows["place"].to_numpy("int64"), rows["a"].to_numpy("float64"), rows["b"].to_numpy("float64")
         share = min(max(a[0] / (a[0] + b[0]), 1e-9), 1 - 1e-9)
         ratio = 2 * (a * np.log(np.maximum(a, 1) / ((a + b) * share)) + b * np.log(np.maximum(b, 1) / ((a + b) * (1 - share))))
-        ratio[a < 5 * share * (a + b)] = 0
+        ratio[a * (1 - share) < 5 * b * share] = 0  # less than five times as common in toxic documents
         if ratio.max() < MIN_RATIO:
             break
         marked[place[ratio >= max(MIN_RATIO, ratio.max() / 3)]] = True
