@@ -139,7 +139,7 @@ def _score(model: ToxicityModel):
             text, starts, stops, places = _tokens(data, ends, hasher)
             chains, at = _chains(text, places, len(rows))
             each = model.field.marginals(chains).ravel()[at] if len(chains) else np.zeros(0)
-            total = np.bincount(text, each, len(rows))
+            total = np.bincount(text, each, len(rows)).astype("float64")  # integers if there is no word
             most = np.zeros(len(rows))
             np.maximum.at(most, text, each)
             # Offsets count code points: bytes that don't continue one.
