@@ -12,34 +12,32 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
     """Rows of (node, root) for every node of ``edges`` (columns a, b), ``root`` being the smallest node
     of its component.
 
-    Alternates between linking each node's larger neighbours and its smaller ones to the smallest
-    neighbour, until only stars are left; edges never increase, and a long chain shrinks to a star
-    in a logarithmic number of rounds. Each round is a written table.
+    A hash ranks the nodes. In each round every node moves to the neighbour of the lowest rank, if that
+    is below its own, and from there once more; edges then join the places that their ends moved
+    to, and those within one place are gone. Stars are gone after two rounds, and ranks that do not
+    follow the ids keep chains short. A round is a few written tables, so Spark knows their sizes
+    and shuffles only the large ones.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, done, turn = materialize(edges, f"{work_dir}/edges-0"), False, 0
-    while not done:
+    moves, turn = [], 0
+    while turn == 0 or not edges.isEmpty():
+        both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ranked = [F.struct(F.xxhash64(x).alias("rank"), F.col(x).alias("node")) for x in ("a", "b")]
+        lowest = both.groupBy("a").agg(F.min(ranked[1]).alias("low"))
+        step = materialize(lowest.select(F.col("a").alias("node"), F.least(ranked[0], "low")["node"].alias("to")), f"{work_dir}/step-{turn}")
+        moved = materialize(follow(step, step, "to").withColumnRenamed("to", "root"), f"{work_dir}/moved-{turn}")
+        ends = edges.join(moved.toDF("a", "root_a"), "a").join(moved.toDF("b", "root_b"), "b")
+        edges = materialize(ends.where("root_a != root_b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")),
+                            f"{work_dir}/edges-{turn}")
+        moves.append(moved)
         turn += 1
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        small = materialize(_to_smaller(_to_larger(both)), f"{work_dir}/edges-{turn}")
-        # Unchanged edges are stars: every node hangs on a root, and no root on another node.
-        done = edges.count() == small.count() and edges.join(small, ["a", "b"], "left_anti").isEmpty()
-        edges = small
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+    roots = moves[0]
+    for moved in moves[1:]:
+        roots = follow(roots, moved, "root")
+    roots = materialize(roots, f"{work_dir}/places")
+    return materialize(follow(roots, roots.groupBy("root").agg(F.min("node")), "root"), f"{work_dir}/roots")
 
 
-def _smallest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-
-
-def _to_larger(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of each node to the smallest of all its neighbours and itself."""
-    return edges.where("b > a").join(_smallest(edges), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-
-
-def _to_smaller(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of those."""
-    least = _smallest(edges)
-    linked = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return linked.unionByName(least.select("a", F.col("m").alias("b"))).where("a != b").distinct()
+def follow(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
+    """``rows`` with each node in ``column`` replaced by the one that it moved to, if it did."""
+    after = moves.toDF("_from", "_to")
+    return rows.join(after, F.col(column) == F.col("_from"), "left").withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colshare.llm.columns import text_or_empty
-from colshare.llm.components import connected_components
+from colshare.llm.components import connected_components, follow
 from colshare.llm.shingles import Hasher, chunks, mix, shingle_sets
 from colshare.session import materialize, new_work_dir
 
@@ -33,6 +33,7 @@ CHANCE = 2.0 ** -KEPT_BITS
 # Four standard errors of the estimate at a similarity of 0.8.
 SLACK = 0.14
 HUB_ROUNDS = 3
+PAIR = ["a", "b", "root_a", "root_b"]
 
 
 def _sign(size: int):
@@ -84,7 +85,7 @@ def estimate(a: Column, b: Column) -> Column:
 
 
 def _confirm(size: int, percent: int):
-    """Keep the pairs whose sets have ``percent`` of their union in common."""
+    """The roots of the pairs whose sets have ``percent`` of their union in common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
 
@@ -107,7 +108,7 @@ def _confirm(size: int, percent: int):
                 both = (pair[1:] == pair[:-1]) & (hashes[1:] == hashes[:-1])
                 common = np.bincount(pair[1:][both], minlength=len(part))
                 union = np.bincount(pair, minlength=len(part)) - common
-                yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
+                yield part.select(["root_a", "root_b"]).rename_columns(["a", "b"]).filter(pa.array(100 * common >= percent * union))
     return run
 
 
@@ -137,39 +138,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     def likely(pairs: DataFrame) -> DataFrame:
         scored = pairs.join(signatures.toDF("a", "bits_a"), "a").join(signatures.toDF("b", "bits_b"), "b") \
             .withColumn("near", estimate(F.col("bits_a"), F.col("bits_b")))
-        return scored.where(F.col("near") >= percent / 100 - SLACK).select("a", "b", "near")
+        return scored.where(F.col("near") >= percent / 100 - SLACK).select("near", *PAIR)
 
     wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select("node", "first.*")
     texts = materialize(wanted.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}).join(
         rows, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key"))).select("node", "text")
         .dropDuplicates(["node"]), work + "/texts")
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        read = pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return materialize(read.mapInArrow(_confirm(shingle_words, percent), "a binary, b binary"), f"{work}/{name}")
+    def merged(pairs: DataFrame, name: str) -> DataFrame:
+        """Where the roots of pairs move to that are alike on their whole texts."""
+        read = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        links = materialize(read.mapInArrow(_confirm(shingle_words, percent), "a binary, b binary"), f"{work}/links-{name}")
+        return connected_components(links, f"{work}/components-{name}")
 
-    def apart(links: DataFrame | None, name: str) -> DataFrame:
-        """Members of the buckets in which not all nodes are connected yet."""
-        if links is None:
-            return shared.withColumn("root", F.col("node"))
-        roots = materialize(connected_components(links, f"{work}/{name}-components"), f"{work}/{name}-roots")
-        placed = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-        split = placed.groupBy("band").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("band")
-        return materialize(placed.join(split, "band"), f"{work}/{name}-apart")
-
-    links, rest = None, apart(None, "start")
+    # Members of the buckets in which not all nodes are connected yet, each with the root of its component.
+    rest, moves = shared.withColumn("root", F.col("node")), []
     for turn in range(HUB_ROUNDS):
         # Another hub for each bucket in each round; a node is held against the one it is most like.
         hubs = rest.groupBy("band").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "band", "node"), "node", "root")).alias("hub"))
-        pairs = rest.join(hubs, "band").where("root != hub.root").select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-        best = likely(pairs.distinct()).groupBy("b").agg(F.max(F.struct("near", "a"))["a"].alias("a"))
-        found = confirmed(best, f"links-{turn}")
-        links = links.unionByName(found) if links else found
-        rest = apart(links, f"round-{turn}")
+        pairs = rest.join(hubs, "band").where("root != hub.root").select("hub.node", "node", "hub.root", "root").toDF(*PAIR)
+        best = likely(pairs.distinct()).groupBy("b").agg(F.max(F.struct("near", *PAIR)).alias("best")).select("best.*")
+        moves.append(merged(best.select(*PAIR), str(turn)))
+        placed = follow(rest, moves[-1], "root")
+        split = placed.groupBy("band").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("band")
+        rest = materialize(placed.join(split, "band"), f"{work}/apart-{turn}")
     left, right = rest.toDF("band", "a", "root_a"), rest.toDF("band", "b", "root_b")
-    more = confirmed(likely(left.join(right, "band").where("root_a < root_b").select("a", "b").distinct()), "links-across")
-    roots = connected_components(links.unionByName(more), work + "/components")
-    members = nodes.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
+    moves.append(merged(likely(left.join(right, "band").where("root_a < root_b").select(*PAIR).distinct()).select(*PAIR), "across"))
+    members = nodes.select("node", "least", F.col("node").alias("root"))
+    for moved in moves:
+        members = follow(members, moved, "root")
+    members = materialize(members, work + "/members")
     named = members.join(members.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
     linked = signed.where("node IS NOT NULL").join(named, "node").select("doc_id", "text_key", "n_shingles", "component_id")
     alone = signed.where("node IS NULL").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"))
