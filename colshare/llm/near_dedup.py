@@ -7,8 +7,8 @@ similarity of a candidate pair. Pairs that can reach the limit by that estimate
 whole texts. Two sets with 80 % in common share no band once in three million cases.
 
 Documents with equal sets are one node from the start. For a few rounds, each band's bucket has a
-hub, and every node is confirmed against the hub that it is most like. Only nodes that are then
-still unconnected to others in a bucket are compared with all of those. So a group of many copies
+hub, and every node is confirmed against the hub that it is most like. Then only nodes outside a
+bucket's largest group are still compared with those of its other groups. So a group of many copies
 costs few comparisons for each member, and no link between different groups is missed.
 """
 
@@ -32,7 +32,7 @@ BANDS = HASHES // BAND_ROWS
 CHANCE = 2.0 ** -KEPT_BITS
 # Four standard errors of the estimate at a similarity of 0.8.
 SLACK = 0.14
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 PAIR = ["a", "b", "root_a", "root_b"]
 
 
@@ -132,13 +132,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.min("bits").alias("bits"), F.min("bands").alias("bands")), work + "/nodes")
     banded = nodes.select("node", F.explode("bands").alias("band"))
     full = banded.groupBy("band").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("band")
-    shared = materialize(banded.join(full, "band"), work + "/shared")
-    signatures = nodes.select("node", "bits")
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        scored = pairs.join(signatures.toDF("a", "bits_a"), "a").join(signatures.toDF("b", "bits_b"), "b") \
-            .withColumn("near", estimate(F.col("bits_a"), F.col("bits_b")))
-        return scored.where(F.col("near") >= percent / 100 - SLACK).select("near", *PAIR)
+    shared = materialize(banded.join(full, "band").join(nodes.select("node", "bits"), "node"), work + "/shared")
+    near, limit = estimate(F.col("a.bits"), F.col("b.bits")), percent / 100 - SLACK
+    pair = [F.col("a.node"), F.col("b.node"), F.col("a.root"), F.col("b.root")]
 
     wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select("node", "first.*")
     texts = materialize(wanted.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}).join(
@@ -154,16 +150,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     # Members of the buckets in which not all nodes are connected yet, each with the root of its component.
     rest, moves = shared.withColumn("root", F.col("node")), []
     for turn in range(HUB_ROUNDS):
-        # Another hub for each bucket in each round; a node is held against the one it is most like.
-        hubs = rest.groupBy("band").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "band", "node"), "node", "root")).alias("hub"))
-        pairs = rest.join(hubs, "band").where("root != hub.root").select("hub.node", "node", "hub.root", "root").toDF(*PAIR)
-        best = likely(pairs.distinct()).groupBy("b").agg(F.max(F.struct("near", *PAIR)).alias("best")).select("best.*")
-        moves.append(merged(best.select(*PAIR), str(turn)))
+        # Ranks are dealt anew in each round. Buckets with the same nodes have the same hub.
+        hubs = rest.groupBy("band").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node", "root", "bits")).alias("hub")) \
+            .select("band", "hub.node", "hub.root", "hub.bits")
+        pairs = rest.alias("b").join(hubs.alias("a"), "band").where((F.col("a.root") != F.col("b.root")) & (near >= limit))
+        best = pairs.select(near.alias("near"), *pair).toDF("near", *PAIR).groupBy("b").agg(F.max(F.struct("near", *PAIR)).alias("best"))
+        moves.append(merged(best.select("best.*").select(*PAIR), str(turn)))
         placed = follow(rest, moves[-1], "root")
         split = placed.groupBy("band").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("band")
         rest = materialize(placed.join(split, "band"), f"{work}/apart-{turn}")
-    left, right = rest.toDF("band", "a", "root_a"), rest.toDF("band", "b", "root_b")
-    moves.append(merged(likely(left.join(right, "band").where("root_a < root_b").select(*PAIR).distinct()).select(*PAIR), "across"))
+    largest = rest.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    outside = rest.join(largest, "band").where("root != main")
+    across = outside.alias("a").join(rest.alias("b"), "band").where(
+        (F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("main")) | (F.col("a.root") < F.col("b.root"))) & (near >= limit))
+    moves.append(merged(across.select(*pair).toDF(*PAIR).distinct(), "across"))
     members = nodes.select("node", "least", F.col("node").alias("root"))
     for moved in moves:
         members = follow(members, moved, "root")
