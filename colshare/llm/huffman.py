@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colshare.llm.tokens import WordTokenizer
+from colshare.llm.tokens import WordTokenizer, worker_tokenizer
 from colshare.session import materialize, new_work_dir, shuffle_partitions
 
 MAX_BITS = 16
@@ -119,7 +119,7 @@ class Code:
 
 def _tokenize(definition: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = worker_tokenizer(definition)
         narrow = tokenizer.size <= 1 << 16
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -219,8 +219,9 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end: int, id_col:
     # At most one row for each id of the vocabulary.
     counts = staged.select("ids").mapInArrow(_count(width), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     materialize(counts, f"{path}/codes")
-    coded = staged.mapInArrow(_encode(read_code(spark, path, max_bits), width), "doc_id long, size long, bits binary, marks binary")
-    coded.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id") \
+    # Spark samples what it splits into ranges, so the coding comes after that.
+    staged.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id") \
+        .mapInArrow(_encode(read_code(spark, path, max_bits), width), "doc_id long, size long, bits binary, marks binary") \
         .mapInArrow(_block, "part int, before long, doc_ids array<long>, sizes array<long>, bits binary, marks binary") \
         .write.parquet(f"{path}/blocks")
 

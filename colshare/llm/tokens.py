@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from array import array
 from collections.abc import Iterable
+from types import ModuleType
 from unicodedata import normalize
 
 import numpy as np
 
 # What the library treats as blank or special may differ from Python's view of these.
-UNUSUAL = re.compile("[\x00-\x08\x0e-\x1f\x7f\x85Σ᠎﻿]|<\\|")
-MEMORY_WORDS = 1_000_000
+UNUSUAL = re.compile("[\x00-\x08\x0e-\x1f\x7f\x85Σ᠎﻿]")
+SPECIAL = "<|"
+MEMORY_WORDS = 600_000
 # Byte-level vocabularies write a byte as the Latin-1 character of its value if that is visible, and
 # the others, in order, as the characters from 256 on.
 _HIDDEN = [b for b in range(256) if b < 33 or 127 <= b <= 160 or b == 173]
@@ -41,7 +44,9 @@ class WordTokenizer:
             import regex
 
             self.pieces = regex.compile(split["pattern"]["Regex"]).findall
+        # Words met lately, and those met before them.
         self.words: dict[str, bytes] = {}
+        self.old_words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
@@ -57,16 +62,15 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word or UNUSUAL.search(text):
+        if not self.by_word or SPECIAL in text or UNUSUAL.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.words) > MEMORY_WORDS:
-            self.words.clear()
-            self.known.clear()
-        words, out = self.words, []
+            self.old_words, self.words, self.known = self.words, {}, {}
+        words, old, out = self.words, self.old_words, []
         for w in text.split():
             ids = words.get(w)
             if ids is None:
-                ids = words[w] = self._word(w)
+                ids = words[w] = old.get(w) or self._word(w)
             out.append(ids)
         return b"".join(out)
 
@@ -74,3 +78,15 @@ class WordTokenizer:
         """Ids of each text (None is an empty one), with the id ``end`` after each."""
         last = b"" if end is None else np.array([end], "<u4").tobytes()
         return [self.encode(t or "") + last for t in texts]
+
+
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker.
+
+    Spark keeps workers for later tasks but sends them this package anew with each, so the
+    tokenizer, with the words that it remembers, stands in a module of its own.
+    """
+    kept = sys.modules.setdefault("_colshare_worker", ModuleType("_colshare_worker")).__dict__
+    if kept.get("definition") != definition:
+        kept.update(tokenizer=WordTokenizer(definition), definition=definition)
+    return kept["tokenizer"]
