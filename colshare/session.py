@@ -40,7 +40,7 @@ def shared_root(spark: SparkSession) -> str:
 
     This is the folder the cluster names in ``spark.checkpoint.dir`` (or the one set with
     ``SparkContext.setCheckpointDir``). When neither is set, the SQL warehouse folder is
-    used, which a cluster also keeps on shared storage.
+    used. On a cluster that must not be a local folder, which each executor has for itself.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -49,6 +49,8 @@ def shared_root(spark: SparkSession) -> str:
             root = jdir.get()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {root} is local")
     return root.rstrip("/")
 
 

@@ -60,13 +60,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     return path
 
 
-def read_parties(spark: SparkSession, paths: dict[str, str],
-                 schemas: dict[str, T.StructType | str] | None = None,
-                 fmt: str | None = None) -> dict[str, DataFrame]:
-    """Read every party's input; ``paths`` maps a party to its table."""
-    return {p: read_table(spark, path, (schemas or {}).get(p), fmt) for p, path in paths.items()}
-
-
 def write_parties(frame: PartyFrame, paths: dict[str, str], fmt: str = "parquet") -> dict[str, str]:
     """Give each party its own output: the key plus only the columns it owns.
 

@@ -74,9 +74,3 @@ def merge_events(spark: SparkSession, store_path: str, batch_events: DataFrame,
         overwrite_buckets(store, store_path, staging)
     merged = read_buckets(spark, store_path, touched)
     return merged, touched
-
-
-def replace_derived(spark: SparkSession, path: str, rows: DataFrame, staging: str,
-                    key: str) -> None:
-    """Overwrite the touched buckets of a derived table with freshly computed rows."""
-    overwrite_buckets(rows.withColumn("bucket", bucket_of(key)), path, staging)
