@@ -150,18 +150,32 @@ def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["row", "n_lines", "n_dropped", "kept"])
 
 
-def drop_shared_lines(docs: DataFrame, index: DataFrame, min_docs: int, text_col: str = "text") -> DataFrame:
+def drop_shared_lines(docs: DataFrame, index: DataFrame, min_docs: int, text_col: str = "text",
+                      keep_in_first: str | None = None) -> DataFrame:
     """Per row of ``docs``: ``row`` (all its columns but the text), ``n_lines``, ``n_dropped`` and ``kept``, the
     text without the lines that at least ``min_docs`` documents of the index hold.
 
     A NULL text is an empty one, which has one empty line. Lines without a visible character are
-    never dropped. Equal texts are looked up once.
+    never dropped. Equal texts are looked up once. With ``keep_in_first``, the name of an id column, a
+    shared line stays in the row of ``docs`` with the smallest id that holds it (NULL comes last).
     """
-    found = document_lines(docs, text_col).distinct().join(shared_lines(index, min_docs), "line") \
-        .groupBy("text_key").agg(F.collect_list("line").alias("drop")).withColumnRenamed("text_key", "_key")
     text = text_or_empty(text_col)
+    shared = document_lines(docs, text_col).distinct().join(shared_lines(index, min_docs), "line")
+    if keep_in_first:
+        shared = materialize(shared, new_work_dir(docs.sparkSession, "shared-lines"))
+    found = shared.groupBy("text_key").agg(F.collect_list("line").alias("drop"))
+    drop = F.col("drop")
+    if keep_in_first:
+        number = F.struct(F.col(keep_in_first).isNull().alias("none"), F.col(keep_in_first).alias("id"))
+        firsts = docs.groupBy(F.md5(text).alias("text_key")).agg(F.min(number).alias("first"))
+        keep = shared.join(firsts, "text_key").groupBy("line").agg(F.min(F.struct("first", "text_key")).alias("at")) \
+            .groupBy("at").agg(F.collect_list("line").alias("keep")).select("at.*", "keep")
+        found = found.join(keep, "text_key", "left")
+        own = F.col("keep").isNotNull() & F.col(f"row.{keep_in_first}").eqNullSafe(F.col("first.id"))
+        drop = F.when(own, F.array_except("drop", "keep")).otherwise(drop)
+    found = found.withColumnRenamed("text_key", "_key")
     rest = [c for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(*rest).alias("row"), text.alias("text"), F.md5(text).alias("text_key"))
-    joined = rows.join(found, F.col("text_key") == F.col("_key"), "left").select("row", "text", "drop")
+    joined = rows.join(found, F.col("text_key") == F.col("_key"), "left").select("row", "text", drop.alias("drop"))
     kind = rows.schema["row"].dataType.simpleString()
     return joined.mapInArrow(_drop, f"row {kind}, n_lines long, n_dropped long, kept string")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshare.llm import lattice, line_dedup, mixing, near_dedup, queries, toxicity
+from colshare.llm.columns import BLANKS
 from colshare.session import materialize, new_work_dir
 
 
@@ -21,9 +22,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten documents or more hold, and documents of which nothing is left."""
+    """Keep lines that ten documents or more hold only in the first of them, and drop documents of
+    which nothing visible is left. So one of many copies stays whole."""
     index = line_dedup.update_index(docs, new_work_dir(spark, "line-index"))
-    cleaned = line_dedup.drop_shared_lines(docs, index, min_docs=10).where("n_dropped < n_lines OR n_dropped = 0")
+    cleaned = line_dedup.drop_shared_lines(docs, index, min_docs=10, keep_in_first="doc_id") \
+        .where((F.col("n_dropped") == 0) | (F.btrim("kept", F.lit(BLANKS)) != ""))
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
     return cleaned.select(*[new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 

@@ -175,6 +175,14 @@ def test_line_index_forgets_documents(spark, docs):
     assert sorted(map(str, shared_lines(again, 1).collect())) == sorted(map(str, shared_lines(index, 1).collect()))
 
 
+def test_one_of_many_copies_keeps_its_lines(spark):
+    from corpus_pipeline import without_shared_lines
+
+    rows = [(i, "first line\n\nsecond line", 5) for i in range(3, 15)] + [(2, "own words\nsecond line", 5), (None, "first line", 5), (20, " \n", 5)]
+    got = without_shared_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {2: "own words\nsecond line", 3: "first line\n", 20: " \n"}
+
+
 def test_repeated_words_and_lines(docs, spark):
     from colshare.llm.host_rules import document_signals
 
