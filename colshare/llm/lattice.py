@@ -1,9 +1,10 @@
-"""Encode texts into subword pieces by the best path through a lattice of words, and decode them.
+"""Encode texts into subword pieces by merges in a lattice of words, and decode them.
 
 The lattice is handled as tables. A batch's distinct words are exploded into all their substrings
 up to the longest piece's length, an equi-join on hashes with the piece table keeps those that are
-pieces, and the edges of each word are folded from left to right into the path with the highest total
-score. All words of a batch are folded side by side, and a word that was seen before is not
+pieces. The scores of a byte-pair model are the ranks of its merges: a word starts as single
+characters, and of all neighbours that make up an edge those with the best score are merged first, until
+none are left. All words of a batch are folded side by side, and a word that was seen before is not
 folded again, so the lattice never leaves the task that holds its texts.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ BLANK = "▁"  # pieces write a blank like this
 UNITS = re.compile(f" *[^ \n{BLANK}]+| +|\n|{BLANK}").findall
 MEMORY_UNITS = 1_000_000
 GATE_BITS = 22
+LONG_UNIT = 40
 
 
 @dataclass
@@ -39,7 +42,7 @@ class PieceTable:
 
     @classmethod
     def from_model(cls, path: str) -> "PieceTable":
-        """The table of a SentencePiece model file that has pieces for all bytes."""
+        """The table of a SentencePiece BPE model file that has pieces for all bytes."""
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -73,7 +76,6 @@ class Lattice:
         order = np.argsort(hashes)
         self.hashes, self.longest = hashes[order], int(sizes.max())
         self.ids, self.scores = np.array(table.ids)[order], np.array(table.scores, "float64")[order]
-        self.unknown = self.scores.min() - 10
         self.gate = np.zeros(1 << GATE_BITS, bool)
         self.gate[self.hashes >> np.uint64(64 - GATE_BITS)] = True
 
@@ -82,7 +84,6 @@ class Lattice:
         a character that is no piece has an edge with id -1."""
         score = np.full((self.longest + 1, len(points)), -np.inf)
         piece = np.full((self.longest + 1, len(points)), -1, "int32")
-        score[1] = self.unknown
         for n in range(1, self.longest + 1):
             start = np.flatnonzero(left >= n)
             hashes = self.hasher.spans(points, start, start + n)
@@ -94,41 +95,74 @@ class Lattice:
         return score, piece
 
     def segment(self, units: list[str]) -> list[bytes]:
-        """The ids of the best path of every unit, as little-endian 32-bit integers. Of equal paths
-        the one with the longer last piece wins."""
+        """The ids of every unit's pieces, as little-endian 32-bit integers."""
         points, sizes = _points(units)
         ends = np.cumsum(sizes)
-        left = np.repeat(ends, sizes) - np.arange(len(points))
-        score, piece = self._edges(points, left)
-        # A node before each character and one at the end of each unit.
-        base = ends - sizes + np.arange(len(units))
-        best, step = np.zeros(len(points) + len(units)), np.zeros(len(points) + len(units), "int64")
-        order = np.argsort(-sizes, kind="stable")
-        for at in range(1, int(sizes.max(initial=0)) + 1):
-            own = order[: np.searchsorted(-sizes[order], -at, "right")]
-            node, char = base[own] + at, (ends - sizes)[own] + at
-            top = np.full(len(own), -np.inf)
-            for n in range(min(at, self.longest), 0, -1):
-                total = best[node - n] + score[n, char - n]
-                better = total > top
-                top[better], step[node[better]] = total[better], n
-            best[node] = top
-        # Back from every end, all units at once.
-        unit, at, found = np.arange(len(units)), sizes.copy(), []
-        while len(unit):
-            n = step[base[unit] + at]
-            at = at - n
-            char = (ends - sizes)[unit] + at
-            found.append((unit, at, piece[n, char], points[char]))
-            unit, at = unit[at > 0], at[at > 0]
-        unit, at, ids, char = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((at, unit))
-        unit, ids, char = unit[order], ids[order], char[order]
-        cut = np.searchsorted(unit, np.arange(len(units) + 1))
+        score, piece = self._edges(points, np.repeat(ends, sizes) - np.arange(len(points)))
+        size = np.ones(len(points), "int64")  # of the piece that starts at a character, 0 inside a piece
+        long = sizes > LONG_UNIT
+        self._merge_side_by_side(score, size, (ends - sizes)[~long], sizes[~long])
+        for end, n in zip(ends[long].tolist(), sizes[long].tolist()):
+            self._merge_long(score, size, end - n, end)
+        start = np.flatnonzero(size)
+        ids, char = piece[size[start], start], points[start]
+        cut = np.searchsorted(start, np.append(0, ends))
         strange = np.zeros(len(units), bool)
-        strange[unit[ids < 0]] = True
+        strange[np.searchsorted(ends, start[ids < 0], "right")] = True
         return [self._spell(ids[a:b], char[a:b]) if odd else ids[a:b].tobytes() for a, b, odd in zip(cut, cut[1:], strange)]
 
+    def _merge_side_by_side(self, score: np.ndarray, size: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> None:
+        """Merge in every unit the neighbours with the best edge, the first of equal ones, until none has one.
+        Units of a size form a table with a row for each."""
+        for n in np.unique(sizes[sizes > 1]).tolist():
+            begin = begins[sizes == n]
+            row = np.arange(len(begin))
+            # Lengths of the pieces in order, 0 after the last, their starts, and the scores of merging with the next.
+            length, start = np.ones((len(begin), n), "int64"), begin[:, None] + np.arange(n)
+            pair = np.full((len(begin), n), -np.inf)
+            pair[:, :-1] = score[2, start[:, :-1]] if self.longest > 1 else -np.inf
+            while len(row):
+                at = pair.argmax(1)
+                live = pair[np.arange(len(at)), at] > -np.inf
+                if not live.all():
+                    row, at, length, start, pair = row[live], at[live], length[live], start[live], pair[live]
+                    if not len(row):
+                        break
+                i = np.arange(len(row))
+                gone = start[i, at + 1]
+                length[i, at] += length[i, at + 1]
+                size[start[i, at]], size[gone] = length[i, at], 0
+                # Close the gap.
+                width = length.shape[1]
+                stay = np.arange(width) != (at + 1)[:, None]
+                length, start, pair = (x[stay].reshape(-1, width - 1) for x in (length, start, pair))
+                for left in (at - 1, at):
+                    ok = (left >= 0) & (left + 1 < width - 1)
+                    r, c = i[ok], left[ok]
+                    both = length[r, c] + length[r, c + 1]
+                    pair[r, c] = np.where(both <= self.longest, score[np.minimum(both, self.longest), start[r, c]], -np.inf)
+                pair[:, -1] = -np.inf
+
+    def _merge_long(self, score: np.ndarray, size: np.ndarray, begin: int, end: int) -> None:
+        """The same for one long unit, with a queue of neighbours."""
+        before, queue = {i + 1: i for i in range(begin, end)}, []
+
+        def offer(a: int) -> None:
+            b = a + int(size[a])
+            if b < end and b + size[b] - a <= self.longest and (value := score[b + size[b] - a, a]) > -np.inf:
+                heappush(queue, (-value, a, b, int(b + size[b])))
+
+        for a in range(begin, end - 1):
+            offer(a)
+        while queue:
+            _, a, b, to = heappop(queue)
+            if size[a] != b - a or size[b] != to - b:
+                continue  # one of them has been merged since
+            size[a], size[b], before[to] = to - a, 0, a
+            offer(a)
+            if a > begin:
+                offer(before[a])
+
     def _spell(self, ids: np.ndarray, char: np.ndarray) -> bytes:
         """Write characters that are no piece byte by byte."""
         out: list[int] = []

@@ -247,6 +247,19 @@ def test_pieces_take_the_best_path_and_decode(docs):
     assert all(r["decoded"] == (r["row"]["text"] or "") for r in rows) and len(rows) == len(ROWS)
 
 
+def test_pieces_are_those_of_the_library(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    from colshare.llm.lattice import Lattice, PieceTable
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, own = SentencePieceProcessor(model_file=path), Lattice(PieceTable.from_model(path))
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    texts = ["Ach", "Größe 你好  x", "unbelievable" * 30, "你好吗" * 50, *[r["text"] for r in docs.select("text").collect() if r["text"]]]
+    for text, ids in zip(texts, own.encode(texts)):
+        assert ids.tolist() == library.encode(text)
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     """Made-up words; "grumble" and "snark" stand for toxic ones."""
     from colshare.llm.toxicity import score_documents, train
