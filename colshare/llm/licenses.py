@@ -25,6 +25,7 @@ from colshare.session import materialize, new_work_dir
 # Separators between words once A-Z are lower case; the same with A-Z still in place.
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BREAK_ANY_CASE = r"(?:[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++)"
 WINDOW_WORDS = 12
 
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -105,6 +106,16 @@ def rule_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rules(), "keyword string, pattern string, label string, priority int, confidence double")
 
 
+def text_gate(phrases: Mapping[str, str]) -> str:
+    """An expression that finds something in every text in which a phrase or a rule does: their own
+    expressions, over the text as it is instead of over its words."""
+    names = "|".join(name for _, name in NAMES.values())
+    either = "|".join([*phrases, *[notice.format(f"({names})") for notice, _ in NOTICES]])
+    either = either.replace("\\S+ ", f"{WORD_ANY_CASE}+ ").replace(" ", BREAK_ANY_CASE)
+    letter = WORD_ANY_CASE.removesuffix("+")
+    return f"(?i)(?<!{letter})(?:{either})(?!{letter})"
+
+
 def phrase_places(tokens: Column, phrases: Mapping[str, str]) -> Column:
     """Every (start, label) at which a phrase's words stand one after another."""
     def places(phrase: str, label: str) -> Column:
@@ -166,9 +177,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     work = work_dir or new_work_dir(spark, "licenses")
     text = text_or_empty(text_col)
     keywords = sorted({r[0] for r in rules()})
-    gate = "(?i)licen[sc]|spdx|public domain|unlicense|(?<![a-z])(cc0|cc[^a-z0-9]{1,9}by|wtfpl|gpl|lgpl|agpl|cddl|eupl)(?![a-z])"
     tokens = F.filter(F.split(F.translate(text, UPPER, LOWER), BREAK), lambda w: w != "")
-    found = F.when(text.rlike(gate), let(tokens, lambda w: F.struct(
+    found = F.when(text.rlike(text_gate(phrases)), let(tokens, lambda w: F.struct(
         phrase_places(w, phrases).alias("places"), keyword_windows(w, keywords).alias("windows"))))
     scanned = docs.select(F.col(id_col).alias("doc_id"),
                           F.regexp_count(text, F.lit(WORD_ANY_CASE)).cast("long").alias("n_words"),

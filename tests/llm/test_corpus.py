@@ -123,6 +123,16 @@ def test_longer_detections_suppress_those_inside(spark):
     assert row["labels"] == "bsd-3-clause,cc-by-nc,cc-by-nc-sa" and row["base_labels"] == "cc-by-nc"
 
 
+def test_every_text_with_a_notice_is_scanned(spark):
+    from colshare.llm.licenses import scan_licenses
+
+    texts = {"CC" + " -" * 40 + "BY\n\nNC": "cc-by-nc", "Released under Apache 2.0": "apache-2", "distributed under BSD 3-Clause": "bsd-3-clause",
+             "available under Creative Commons Attribution 4.0": "cc-attribution", "in the public\ndomain": "public-domain", "permit license": ""}
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in got] == list(texts.values())
+    assert (got[0]["n_base"], got[0]["first_word"], got[0]["base_labels"]) == (1, 0, "cc-by-nc")
+
+
 def test_fingerprints_see_order_and_repetition(spark):
     from pyspark.sql import functions as F
 
