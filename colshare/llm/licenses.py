@@ -27,6 +27,7 @@ BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BREAK_ANY_CASE = r"(?:[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++)"
 WINDOW_WORDS = 12
+MARK = "\x01"  # stands before a window's own keyword; no word contains it
 
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -97,8 +98,8 @@ NOTICES = [
 
 def rules() -> list[tuple[str, str, str, int, float]]:
     """All rules as (keyword, expression, label, priority, confidence); a notice's priority is
-    its place in the list, 0 first."""
-    return [(keyword, f"(?<!\\S){notice.format(f'({name})')}(?!\\S)", label.removesuffix("-short"), rank, score)
+    its place in the list, 0 first. The expression matches only around a marked keyword."""
+    return [(keyword, f"(?<!\\S){notice.format(f'({name.replace(keyword, MARK + keyword)})')}(?!\\S)", label.removesuffix("-short"), rank, score)
             for label, (keyword, name) in NAMES.items() for rank, (notice, score) in enumerate(NOTICES)]
 
 
@@ -131,16 +132,17 @@ def phrase_places(tokens: Column, phrases: Mapping[str, str]) -> Column:
 
 
 def keyword_windows(tokens: Column, keywords: list[str]) -> Column:
-    """(from, keyword, window) for every place of a keyword: the words around it and the index of
-    the first."""
+    """(from, keyword, window) for every place of a keyword: the words around it, with a mark before
+    the keyword in this place, and the index of the first."""
     known = F.array(*map(F.lit, keywords))
     places = F.filter(F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0))),
                       lambda i: F.array_contains(known, F.get(tokens, i)))
 
     def window(i: Column) -> Column:
         start = F.greatest(i - WINDOW_WORDS, F.lit(0))
-        return F.struct(start.alias("from"), F.get(tokens, i).alias("keyword"), F.array_join(
-            F.slice(tokens, start + 1, i - start + 1 + WINDOW_WORDS), " ").alias("window"))
+        marked = F.array(F.concat(F.lit(MARK), F.get(tokens, i)))
+        return F.struct(start.alias("from"), F.get(tokens, i).alias("keyword"), F.array_join(F.concat(
+            F.slice(tokens, start + 1, i - start), marked, F.slice(tokens, i + 2, WINDOW_WORDS)), " ").alias("window"))
 
     return F.transform(places, window)
 

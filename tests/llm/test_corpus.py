@@ -133,6 +133,15 @@ def test_every_text_with_a_notice_is_scanned(spark):
     assert (got[0]["n_base"], got[0]["first_word"], got[0]["base_labels"]) == (1, 0, "cc-by-nc")
 
 
+def test_every_place_of_a_licence_counts(spark):
+    from colshare.llm.licenses import scan_licenses
+
+    texts = {"Data licensed under CC BY-NC 4.0, text licensed under CC BY 4.0": "cc-by,cc-by-nc",
+             "under the Mozilla Public License 1.1 or under the Mozilla Public License 2.0": "mpl-1.1,mpl-2"}
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in got] == list(texts.values())
+
+
 def test_fingerprints_see_order_and_repetition(spark):
     from pyspark.sql import functions as F
 
