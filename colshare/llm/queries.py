@@ -5,14 +5,17 @@ Each function takes (spark, folder) and returns one row per document of the whol
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshare.llm import host_rules, huffman, lattice, licenses, line_dedup, mixing, near_dedup, order_minhash, placement, toxicity
-from colshare.session import new_work_dir
+from colshare.llm import (host_rules, huffman, lattice, licenses, line_dedup, manifest, mixing, near_dedup, order_minhash, packing,
+                          placement, toxicity, vector_codes)
+from colshare.llm.columns import LOWER, UPPER
+from colshare.session import materialize, new_work_dir
 
 MIX = {"weights": (3.0, 1.0, 2.0), "share": 1.5, "max_epochs": 2.0, "seed": 17}
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -97,3 +100,37 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     coded = lattice.decode_pieces(lattice.encode_pieces(docs, table), table)
     same = F.col("decoded") == F.coalesce("row.text", F.lit(""))
     return coded.select("row.doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in 16 bytes, with its error and the error of all embeddings of its label."""
+    coded, books = vector_codes.compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    coded = materialize(coded.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error"), new_work_dir(spark, "vector-codes"))
+    totals = materialize(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), new_work_dir(spark, "label-errors"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in a Merkle tree over languages, held against the document as it might
+    have been tampered with: one in three has its capitals A-Z turned into small letters."""
+    docs = documents(spark, folder)
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, manifest.record_digest([*columns, F.translate("text", UPPER, LOWER)]))
+    leaves = docs.select("doc_id", "lang", manifest.record_digest([*columns, "text"]).alias("leaf"), tampered.alias("tampered"))
+    proved = manifest.prove_rows(leaves, "lang", "doc_id", "leaf")
+    siblings = F.flatten(F.transform(F.arrays_zip("before", "after"), lambda s: F.array(s["before"], s["after"])))
+    folded = manifest.fold(F.coalesce("row.tampered", "leaf"), F.col("before"), F.col("after"))
+    return proved.select("row.doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents as training sequences of powers of two, 2048 ids at most."""
+    path = new_work_dir(spark, "sequences")
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    packing.write_sequences(documents(spark, folder), path, definition, end=1)
+    return packing.read_sequences(spark, path).select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        F.lit(0).cast("long").alias("offset"))
