@@ -88,8 +88,6 @@ def status_hourly_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return S.hourly_outcomes(S.events(messages(spark, folder)))
 
 
-
-
 def _source(folder: str) -> str:
     return f"{folder.rstrip('/')}/{MESSAGES}.parquet*"
 
@@ -121,3 +119,11 @@ def status_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     root = job_dir(spark, "status_dedup_stream")
     return run_dedup(spark, _source(folder), root, f"{root}/checkpoint", 3600.0)
+
+
+def status_hourly_outcomes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Live counts per hour of event time, corrected when late events arrive."""
+    from colshare.streaming.listener import run_hourly_outcomes
+
+    root = job_dir(spark, "status_hours_stream")
+    return run_hourly_outcomes(spark, _source(folder), root, f"{root}/checkpoint")

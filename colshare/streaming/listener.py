@@ -1,28 +1,37 @@
 """Structured Streaming jobs over the job-status message stream.
 
-* :func:`run_listener`: quarantine bad messages, fold events into the execution store and
-  keep an upserted current-state table per execution.
+* :func:`run_listener`: quarantine bad messages and keep the current state of every execution.
 * :func:`run_stage_timing`: keep per-execution stage timings up to date.
 * :func:`run_dag_rollup`: keep a live DAG status table.
+* :func:`run_hourly_outcomes`: keep counts per hour of event time, past hours included.
 * :func:`run_dedup`: arrival-time deduplication with state bounded by a horizon.
 
-Every job runs with a checkpoint location, so a stopped query resumes where it left off;
-the table-side merges are idempotent, so a re-run batch changes nothing.
+The first four keep their results in :class:`~colshare.streaming.store.VersionedTables`. A micro-batch
+writes what it changes: the events not seen before, and the new rows of the executions, DAGs and hours
+that its events touch. Folding a batch in again changes nothing, since an event that the log holds isn't
+counted again and all else is a maximum, a minimum or a set. So a stop at any point, and even a stream
+that begins anew without its checkpoint, leads to the same tables.
+
+Copies of an event are expected to carry the same fields; where they differ, the greatest counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshare.streaming import status as S
-from colshare.streaming.store import bucket_of, explode_store, merge_events, overwrite_buckets
 from colshare.session import spread
 from colshare.sources.models import path_exists
+from colshare.streaming import status as S
+from colshare.streaming.store import VersionedTables, remove_folder
 
 MESSAGE_SCHEMA = "msg_id bigint, channel string, received_at timestamp, payload string"
 STATE_COLUMNS = ["execution_id", "task_id", "subtask_id", "task_type", "status", "stage",
                  "event_time", "result", "error", "events"]
+EXECUTION, DAG, HOUR = ["execution_id"], ["task_id"], ["window_start"]
+COUNTS = ["started", "completed", "failed_final", "retried", "events"]
 
 
 def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -43,97 +52,154 @@ def _run(stream: DataFrame, batch_fn, checkpoint: str, available_now: bool = Tru
     return q
 
 
-def listener_batch(root: str):
-    """The micro-batch function of the listener, writing under ``root``."""
+def table_updates(root: str, fold: Callable[[VersionedTables, DataFrame], None], keep_bad: bool = False):
+    """The micro-batch function that lets ``fold`` update the tables under ``root`` from the batch's events;
+    ``keep_bad`` adds messages that can't be used to the table ``quarantine``. Segments that a version made
+    needless go one version later, so that its readers can end."""
+    made: set[str] = set()
+    waiting: list[str] = []
+
     def run(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        parsed = spread(batch).persist()
+        tables = VersionedTables(batch.sparkSession, root, made)
+        messages = spread(batch)
+        if keep_bad:
+            bad = S.quarantine(messages).distinct()
+            tables.put("quarantine", batch.columns, bad)
+        ev = S.events(messages).persist()
         try:
-            S.quarantine(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/epoch={epoch}")
-            ev = S.dedup_events(S.valid_messages(parsed))
-            merged, touched = merge_events(spark, f"{root}/store", ev, f"{root}/staging/store")
-            if not touched:
-                return
-            state = S.execution_state(explode_store(merged)).select(*STATE_COLUMNS)
-            overwrite_buckets(state.withColumn("bucket", bucket_of("execution_id")),
-                              f"{root}/state", f"{root}/staging/state")
+            fold(tables, ev)
         finally:
-            parsed.unpersist()
+            ev.unpersist()
+        tables.commit()
+        tables.remove(waiting)
+        waiting[:] = tables.unused
     return run
 
 
+def _result(spark: SparkSession, root: str, name: str, keys: list[str], empty: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table, or ``empty`` of no messages if no batch has run."""
+    rows = VersionedTables(spark, root).read(name, keys)
+    return empty(spark.createDataFrame([], MESSAGE_SCHEMA)) if rows is None else rows
+
+
+def log_events(tables: VersionedTables, ev: DataFrame) -> DataFrame:
+    """Add the batch's events to the log of events. Returns those that it didn't hold before.
+
+    Segments are sorted by event time, so a batch reads the stretch of time that its own events cover.
+    """
+    keys = ev.select(*S.EVENT_KEY)
+    past = tables.segments_of("events")
+    if past is not None:
+        span = ev.agg(F.min("event_time").alias("low"), F.max("event_time").alias("high")).first()
+        past = past.where(F.col("event_time").between(F.lit(span["low"]), F.lit(span["high"]))).select(*S.EVENT_KEY)
+        old = past.withColumnsRenamed({k: f"_{k}" for k in S.EVENT_KEY})
+        keys = keys.join(old, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in S.EVENT_KEY], "left_anti")
+    return tables.put("events", S.EVENT_KEY, keys.sort("event_time"))
+
+
+def _merge(rows: DataFrame) -> DataFrame:
+    """One row of facts for each execution from any number of them."""
+    return rows.groupBy("execution_id").agg(
+        F.max("last").alias("last"), F.min("started_at").alias("started_at"), F.max("task_type").alias("task_type"),
+        F.sum("events").alias("events"), F.array_distinct(F.flatten(F.collect_list("marks"))).alias("marks"))
+
+
+def fold_executions(tables: VersionedTables, ev: DataFrame, new: DataFrame | None = None, marks: bool = False) -> tuple[DataFrame | None, DataFrame]:
+    """Bring the facts about the batch's executions up to date. Returns them as they were (None: no table
+    yet) and as they are now.
+
+    Facts are the latest event, the first time, the task type, the number of events among ``new`` ones, and
+    with ``marks`` the times of the stages from which timings come.
+    """
+    last = F.struct(F.col("event_time").alias("t"), S.status_rank(F.col("status")).alias("r"), F.coalesce("stage", F.lit("")).alias("s"),
+                    "status", "stage", "task_id", "subtask_id", "result", "error")
+    mark = F.when(F.lit(marks) & F.col("stage").isin(*S.STAGES.values()), F.struct("stage", "event_time"))
+    facts = ev.groupBy("execution_id").agg(
+        F.max(last).alias("last"), F.min("event_time").alias("started_at"), F.max("task_type").alias("task_type"),
+        F.lit(0).cast("long").alias("events"), F.collect_set(mark).alias("marks"))
+    if new is not None:
+        facts = facts.unionByName(new.groupBy("execution_id").agg(F.count("*").alias("events")), allowMissingColumns=True)
+    old = tables.read("executions", EXECUTION, ev.select("execution_id"))
+    return old, tables.put("executions", EXECUTION, _merge(facts if old is None else facts.unionByName(old)))
+
+
+def execution_states(facts: DataFrame) -> DataFrame:
+    """The columns of :func:`status.execution_state` but ``retried``."""
+    last = F.col("last")
+    return facts.select(
+        "execution_id", last["task_id"].alias("task_id"), last["subtask_id"].alias("subtask_id"), last["status"].alias("status"),
+        last["stage"].alias("stage"), last["t"].alias("event_time"), "started_at", "task_type",
+        F.when(last["status"] == "SUCCESS", last["result"]).alias("result"),
+        F.when(last["status"] == "FAILURE", last["error"]).alias("error"), "events")
+
+
+def fold_state(tables: VersionedTables, ev: DataFrame) -> None:
+    fold_executions(tables, ev, log_events(tables, ev))
+
+
 def run_listener(spark: SparkSession, source: str, root: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the listener over everything available at ``source``; return the state table."""
-    _run(message_stream(spark, source, max_files_per_trigger), listener_batch(root), checkpoint)
-    return read_table_or_empty(spark, f"{root}/state")
+    """Run the listener over everything available at ``source``; return the state table.
 
+    Bad messages stand, unchanged and with their reason, in the table ``quarantine``."""
+    _run(message_stream(spark, source, max_files_per_trigger), table_updates(root, fold_state, keep_bad=True), checkpoint)
+    facts = VersionedTables(spark, root).read("executions", EXECUTION)
+    states = execution_states(facts) if facts is not None else S.execution_state(S.events(spark.createDataFrame([], MESSAGE_SCHEMA)))
+    return states.select(*STATE_COLUMNS)
 
-def timing_batch(root: str):
-    def run(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        ev = S.dedup_events(S.valid_messages(spread(batch)))
-        merged, touched = merge_events(spark, f"{root}/store", ev, f"{root}/staging/store")
-        if not touched:
-            return
-        timing = S.timing_report(S.stage_times(explode_store(merged)))
-        # Buckets whose executions have no completed run still need their old rows cleared.
-        overwrite_buckets(
-            timing.withColumn("bucket", bucket_of("execution_id")).unionByName(
-                _bucket_markers(spark, touched, timing)),
-            f"{root}/timing", f"{root}/staging/timing")
-    return run
+
+def _timings(ev: DataFrame) -> DataFrame:
+    return S.timing_report(S.stage_times(ev))
 
 
-def _bucket_markers(spark, touched, like: DataFrame) -> DataFrame:
-    """One placeholder row per touched bucket (NULL key), so that every touched partition is
-    rewritten even when it ends up without data rows; readers drop NULL keys."""
-    marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields]
-    return marks.select(*cols, "bucket")
+def fold_timings(tables: VersionedTables, ev: DataFrame) -> None:
+    """Time the batch's executions anew from all their stages. None loses its row, as stages are never taken back."""
+    _, facts = fold_executions(tables, ev, marks=True)
+    tables.put("timings", EXECUTION, _timings(facts.select("execution_id", F.inline("marks"))))
 
 
 def run_stage_timing(spark: SparkSession, source: str, root: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    _run(message_stream(spark, source, max_files_per_trigger), timing_batch(root), checkpoint)
-    t = read_table_or_empty(spark, f"{root}/timing")
-    return t.where(F.col("execution_id").isNotNull()) if t is not None else t
-
-
-def rollup_batch(root: str):
-    """Fold the batch into the store, refresh touched executions' states, then recompute
-    the DAGs those executions belong to from all their executions' states."""
-    def run(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        ev = S.dedup_events(S.valid_messages(spread(batch)))
-        merged, touched = merge_events(spark, f"{root}/store", ev, f"{root}/staging/store")
-        if not touched:
-            return
-        state = S.execution_state(explode_store(merged))
-        overwrite_buckets(state.withColumn("bucket", bucket_of("execution_id")),
-                          f"{root}/state", f"{root}/staging/state")
-        dags = state.where(F.col("task_id").isNotNull()).select(
-            bucket_of("task_id").alias("dag_bucket")).distinct()
-        all_states = spark.read.parquet(f"{root}/state").withColumn("dag_bucket", bucket_of("task_id"))
-        affected = all_states.join(F.broadcast(dags), "dag_bucket", "left_semi")
-        rows = S.dag_rollup(affected)
-        dag_buckets = [r["dag_bucket"] for r in dags.collect()]
-        overwrite_buckets(rows.withColumn("bucket", bucket_of("task_id")).unionByName(
-            _bucket_markers(spark, dag_buckets, rows)), f"{root}/dags", f"{root}/staging/dags")
-    return run
+    _run(message_stream(spark, source, max_files_per_trigger), table_updates(root, fold_timings), checkpoint)
+    return _result(spark, root, "timings", EXECUTION, lambda none: _timings(S.events(none)))
+
+
+def fold_dags(tables: VersionedTables, ev: DataFrame) -> None:
+    """Move the batch's executions to the DAGs that they belong to now, then roll up the DAGs that they
+    are in or have left. A DAG without executions keeps a row of no nodes, which readers leave out."""
+    old, facts = fold_executions(tables, ev)
+    member = ["task_id", "execution_id", "subtask_id", "status", "started_at", "event_time"]
+    rows = execution_states(facts).select(*member, F.lit(True).alias("present"))
+    if old is not None:
+        before = execution_states(old).select(*member, F.lit(False).alias("present"))
+        rows = rows.unionByName(before).groupBy("task_id", "execution_id").agg(
+            F.max_by(F.struct(*member[2:], "present"), "present").alias("row")).select("task_id", "execution_id", "row.*")
+    changed = tables.put("members", ["task_id", "execution_id"], rows.where("task_id is not null")).select("task_id").distinct()
+    members = tables.read("members", ["task_id", "execution_id"], changed).where("present")
+    rolled = S.dag_rollup(members)
+    left = changed.join(rolled, "task_id", "left_anti").select("task_id", F.lit(0).cast("long").alias("nodes"))
+    tables.put("dags", DAG, rolled.unionByName(left, allowMissingColumns=True))
 
 
 def run_dag_rollup(spark: SparkSession, source: str, root: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    _run(message_stream(spark, source, max_files_per_trigger), rollup_batch(root), checkpoint)
-    t = read_table_or_empty(spark, f"{root}/dags")
-    return t.where(F.col("task_id").isNotNull()) if t is not None else t
+    _run(message_stream(spark, source, max_files_per_trigger), table_updates(root, fold_dags), checkpoint)
+    dags = _result(spark, root, "dags", DAG, lambda none: S.dag_rollup(S.execution_state(S.events(none))))
+    return dags.where("nodes > 0")
 
 
-def read_table_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).drop("bucket")
+def fold_hours(tables: VersionedTables, ev: DataFrame) -> None:
+    """Add the counts of events not seen before to their hours, however long past."""
+    added = S.hourly_outcomes(log_events(tables, ev))
+    old = tables.read("hours", HOUR, added.select(*HOUR))
+    rows = added if old is None else added.unionByName(old).groupBy(*HOUR).agg(*[F.sum(c).alias(c) for c in COUNTS])
+    tables.put("hours", HOUR, rows)
+
+
+def run_hourly_outcomes(spark: SparkSession, source: str, root: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    _run(message_stream(spark, source, max_files_per_trigger), table_updates(root, fold_hours), checkpoint)
+    return _result(spark, root, "hours", HOUR, lambda none: S.hourly_outcomes(S.events(none)))
 
 
 DEDUP_OUT = ("msg_id bigint, execution_id string, status string, stage string, "
@@ -163,10 +229,13 @@ def dedup_batch(root: str, horizon_s: float):
     The state holds, per event, the last arrival time, and only for events seen within the
     horizon of the newest arrival. Each batch reads the previous state version and writes a
     new one (``state/epoch=<n>``) plus its emitted messages (``emitted/epoch=<n>``), both by
-    overwrite, so a re-run batch reproduces the same files.
+    overwrite, so a re-run batch reproduces the same files. A batch that Spark begins has the one
+    before it behind it for good, so states of this run older than that are removed.
     """
     from pyspark.sql import Window
 
+    made: list[int] = []
+
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         valid = S.valid_messages(spread(batch)).select("msg_id", *S.EVENT_KEY, "received_at")
@@ -190,6 +259,9 @@ def dedup_batch(root: str, horizon_s: float):
             keep = F.col("last_received") >= F.lit(newest) - F.expr(f"INTERVAL {int(horizon_s)} SECONDS")
             (marked.groupBy(*S.EVENT_KEY).agg(F.max("received_at").alias("last_received"))
                    .where(keep).write.mode("overwrite").parquet(f"{root}/state/epoch={epoch}"))
+            made.append(epoch)
+            while len(made) > 2:
+                remove_folder(spark, f"{root}/state/epoch={made.pop(0)}")
         finally:
             marked.unpersist()
     return run

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from colshare.functions.quantiles import exact_quantiles
 
-ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d{1,9})?)?$"
 EVENT_KEY = ["execution_id", "status", "stage", "event_time"]
 TERMINAL = ("SUCCESS", "FAILURE")
 STAGES = {
@@ -55,7 +55,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     top = base.select("*", F.json_tuple(F.col("payload"), *TOP_FIELDS).alias(*TOP_FIELDS))
     full = top.select("*", F.json_tuple(F.col("data"), *DATA_FIELDS).alias(
         *[f"d_{f}" for f in DATA_FIELDS]))
-    ts = F.try_to_timestamp(F.col("timestamp"), F.lit(ISO_PATTERN))
+    text = F.translate("timestamp", ",", ".")
+    ts = F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
     missing = F.col("execution_id").isNull() | F.col("status").isNull() | F.col("timestamp").isNull()
     reason = (F.when(~F.col("_object"), F.lit("not_json"))
                .when(missing, F.lit("missing_field"))

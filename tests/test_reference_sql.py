@@ -38,6 +38,7 @@ JOBS = {
     "status_dedup_stream": status_jobs.status_dedup_stream,
     "status_stage_timing_stream": status_jobs.status_stage_timing_stream,
     "status_dag_rollup_stream": status_jobs.status_dag_rollup_stream,
+    "status_hourly_outcomes_stream": status_jobs.status_hourly_outcomes_stream,
     "intersect_sorted": intersection.intersect_sorted,
     "party_split": intersection.party_split,
     "quantile_binning_job": preparation.quantile_binning_job,

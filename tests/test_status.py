@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from colshare.session import new_work_dir
 from colshare.streaming import listener as L
 from colshare.streaming import status as S
+from colshare.streaming.store import VersionedTables
 from tests.conftest import assert_same_rows
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
@@ -153,8 +154,77 @@ def test_listener_stream_restart_matches_batch(spark, messages):
     got = L.run_listener(spark, f"{src}/*/*", f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
     want = S.execution_state(S.events(messages)).select(*L.STATE_COLUMNS)
     assert_same_rows(got.select(*L.STATE_COLUMNS).collect(), want.collect())
-    q = spark.read.parquet(f"{work}/out/quarantine")
-    assert q.count() == 5
+    bad = VersionedTables(spark, f"{work}/out").read("quarantine", messages.columns)
+    assert_same_rows(bad.select(*messages.columns, "reason").collect(), S.quarantine(messages).collect())
+
+
+def run_all(spark, src, work, job, stop_at=None, monkeypatch=None):
+    """Run a stream to its end; with ``stop_at``, it fails at that write, and a second one goes on."""
+    if stop_at is not None:
+        left, write = [stop_at], VersionedTables._write
+
+        def stopping(self, name, rows):
+            left[0] -= 1
+            path = write(self, name, rows)
+            if left[0] < 0:
+                raise OSError("stopped for the test")
+            return path
+        with monkeypatch.context() as m:
+            m.setattr(VersionedTables, "_write", stopping)
+            with pytest.raises(Exception, match="stopped for the test"):
+                job(spark, src, f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
+    return job(spark, src, f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
+
+
+def test_execution_leaves_the_dag_that_it_lost(spark):
+    """Its latest event names no DAG, or another one; a late one does not bring it back."""
+    rows = [msg(1, "e1", "RUNNING", "task_started", 1, 1), msg(2, "e2", "RUNNING", "task_started", 1, 2, task="dag-2"),
+            msg(3, "e3", "SUCCESS", "task_completed", 5, 3, task="dag-2"), msg(4, "e1", "SUCCESS", "task_completed", 9, 4, task=None),
+            msg(5, "e2", "SUCCESS", "task_completed", 9, 5, task="dag-3"), msg(6, "e1", "RUNNING", "task_execution", 4, 6)]
+    work = new_work_dir(spark, "test_moves")
+    src = split_into_files(spark, rows, f"{work}/src", 6)
+    got = run_all(spark, f"{src}/*", work, L.run_dag_rollup).collect()
+    want = S.dag_rollup(S.execution_state(S.events(spark.createDataFrame(rows, L.MESSAGE_SCHEMA)))).collect()
+    assert {r["task_id"] for r in want} == {"dag-2", "dag-3"}
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("stop_at", [0, 1, 2, 3, 5])
+def test_streams_end_alike_wherever_they_stop(spark, messages, monkeypatch, stop_at):
+    work = new_work_dir(spark, "test_stops")
+    src = split_into_files(spark, sample_messages(), f"{work}/src", 3)
+    jobs = {L.run_hourly_outcomes: S.hourly_outcomes(S.events(messages)), L.run_listener: S.execution_state(S.events(messages)).select(*L.STATE_COLUMNS)}
+    for job, want in jobs.items():
+        got = run_all(spark, f"{src}/*", f"{work}/{job.__name__}", job, stop_at, monkeypatch)
+        assert_same_rows(got.select(*want.columns).collect(), want.collect())
+
+
+def test_a_lost_checkpoint_and_any_order_change_nothing(spark, messages):
+    work = new_work_dir(spark, "test_order")
+    rows = sorted(sample_messages(), key=lambda r: r[0] * 7 % 11)
+    for i in range(4):
+        spark.createDataFrame(rows[i::4], L.MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{work}/src/{i}")
+    want = S.hourly_outcomes(S.events(messages)).collect()
+    for turn in range(2):
+        got = L.run_hourly_outcomes(spark, f"{work}/src/*", f"{work}/out", f"{work}/ck{turn}", max_files_per_trigger=1)
+        assert_same_rows(got.select("window_start", *L.COUNTS).collect(), want)
+    segments = VersionedTables(spark, f"{work}/out").segments
+    assert len(segments["events"]) <= 3  # merged, not one for each batch
+
+
+def test_streams_without_valid_messages_are_empty_tables(spark):
+    work = new_work_dir(spark, "test_bad_only")
+    split_into_files(spark, [(1, "status_queue", T0, "no json")], f"{work}/src", 1)
+    for job in (L.run_listener, L.run_stage_timing, L.run_dag_rollup, L.run_hourly_outcomes):
+        got = job(spark, f"{work}/src/*", f"{work}/{job.__name__}", f"{work}/ck-{job.__name__}")
+        assert got.count() == 0 and len(got.columns) > 5
+
+
+def test_times_may_have_any_fraction(spark):
+    times = ["2026-10-01T12:00", "2026-10-01T12:00:00.5", "2026-10-01T12:00:00.123456789", "2026-10-01T12:00:00Z", "2026-10-01"]
+    rows = [(i, "c", T0, json.dumps({"execution_id": "e", "status": "RUNNING", "timestamp": t})) for i, t in enumerate(times)]
+    got = {r["msg_id"]: r["event_time"] for r in S.valid_messages(spark.createDataFrame(rows, L.MESSAGE_SCHEMA)).collect()}
+    assert got == {0: T0, 1: T0 + dt.timedelta(microseconds=500_000), 2: T0 + dt.timedelta(microseconds=123_456)}
 
 
 def test_timing_and_rollup_streams_match_batch(spark, messages):
