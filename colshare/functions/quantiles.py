@@ -52,7 +52,7 @@ def exact_quantiles(values: DataFrame, probs: Sequence[float], group_cols: Seque
                     .agg(F.max("nd")).first()[0])
     if widest is None:
         return values.sparkSession.createDataFrame(
-            [], values.select(*group_cols).schema.add("p_index", "int").add("p", "double")
+            [], values.select(*group_cols).schema.add("p_index", "integer").add("p", "double")
             .add("q", "double"))
     if widest <= max_buffered_distinct:
         arr = F.percentile(F.col(value_col), F.array(*[F.lit(float(p)) for p in probs]))

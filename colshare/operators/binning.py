@@ -74,8 +74,7 @@ def fit_equal_width(df: DataFrame, columns: list[str], n_bins: int = 5) -> Binni
         elif lo == hi:
             const[c] = (n_bins - 1) // 2
         else:
-            width = (hi - lo) / n_bins
-            edges[c] = [lo] + [lo + k * width for k in range(1, n_bins)] + [hi]
+            edges[c] = [lo] + [lo + k * (hi - lo) / n_bins for k in range(1, n_bins)] + [hi]
     return BinningModel(list(columns), edges, const)
 
 

@@ -12,10 +12,12 @@ from colshare.operators.boosting import log_loss, stump_splits, train_boosted_tr
 from colshare.operators.evaluation import binary_metrics, regression_metrics
 from colshare.operators.linear import INTERCEPT, gradient_descent, train_sgd
 from colshare.operators.matching import intersect
+from colshare.operators.preparation import Preparation, fit_preparation
 from colshare.operators.scaling import fit_standard_scaler
+from colshare.operators.stability import stability_index
 from colshare.operators.statistics import table_statistics
 from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, job_dir, load, load_party,
-                                   matched_members, write_and_reload)
+                                   matched_members, matched_table, write_and_reload)
 from colshare.sources.models import (deliver_predictions, linear_from_rows, load_linear,
                                      load_trees, save_linear, save_trees)
 from colshare.sources.reports import write_report
@@ -100,6 +102,42 @@ def lr_predict_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def score_stability_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far model v2's scores of July to December have moved from those of the first half-year."""
+    model = stored_linear(spark, folder, "lr-member-risk-v2", "score_stability")
+    scores = model.score(matched_members(spark, folder).df).select("month", "probability")
+    return stability_index(scores, "month", "probability", MONTHS[:6], MONTHS[6:]).select(
+        F.col("period").alias("month"), "rows", F.col("mean_score").alias("mean_probability"), "stability_index")
+
+
+HOLDOUT_NUMBERS = ["age", "income", "f0", "f1", "f2", "work_years", "f6", "f7"]
+HOLDOUT_CATEGORIES = ["education", "occupation"]
+
+
+def holdout_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn preparation and model from labelled members of January to September, then score all others.
+
+    Both are saved and loaded again before they score. Party B alone receives the scores, and a report
+    evaluates those that have a label."""
+    work = job_dir(spark, "holdout_model")
+    frame = matched_table(spark, folder, work)
+    early = F.coalesce(F.col("month").isin(MONTHS[:9]), F.lit(False))
+    train, holdout = frame.df.where(early & F.col(LABEL).isNotNull()), frame.df.where(~early)
+    fitted = fit_preparation(train, [("fill", {"columns": HOLDOUT_NUMBERS, "strategy": "mean"}),
+                                     ("standardise", {"columns": HOLDOUT_NUMBERS}), ("onehot", {"columns": HOLDOUT_CATEGORIES})])
+    preparation = Preparation.load(spark, fitted.save(spark, f"{work}/preparation"))
+    owners = {f: frame.owner(c) for c in HOLDOUT_NUMBERS + HOLDOUT_CATEGORIES for f in preparation.columns(c)}
+    model = train_sgd(preparation.transform(train), list(owners), LABEL, [MEMBER_KEY], LR_PARAMS, owners, frame.owner(LABEL), work)
+    model = load_linear(spark, save_linear(model, f"{work}/model", spark))
+    deliver_predictions(model.score(preparation.transform(holdout)).select(*SCORE_COLUMNS), f"{work}/scores/{RECEIVER}")
+    delivered = spark.read.parquet(f"{work}/scores/{RECEIVER}")
+    write_report(binary_eval(delivered.where(F.col(LABEL).isNotNull()), LABEL, "probability", 0.5), f"{work}/evaluation")
+    return delivered
+
+
 def sigmoid_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Margins of model v2 on party A's rows (party B's features at 0) under every link."""
     model = linear_from_rows(model_rows(spark, folder, "lr-member-risk-v2"))

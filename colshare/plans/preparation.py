@@ -17,8 +17,10 @@ from colshare.operators.encoding import (LabelEncoderModel, class_counts, fit_la
 from colshare.operators.imputation import fit_fill, mode_values
 from colshare.operators.scaling import (StandardScalerModel, fit_minmax_scaler,
                                         fit_standard_scaler)
+from colshare.operators.woe import fit_woe
 from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, PARTY_C, job_dir, load_party,
-                                   matched_members, matched_table, write_and_reload)
+                                   matched_members, matched_table, output_paths, write_and_reload)
+from colshare.sources.tables import write_parties
 
 NUMERIC_FEATURES = ["age", "income", "f0", "f1", "f2", "education_years", "work_years", "f6", "f7"]
 FIRST_HALF = ["Jan", "Feb", "Mar", "Apr", "May", "Jun"]
@@ -123,6 +125,24 @@ def preprocess_chain(spark: SparkSession, folder: str) -> DataFrame:
     return step3.df.select(MEMBER_KEY, *cols)
 
 
+WOE_NUMBERS = ["age", "income", "f0", "f1", "work_years", "f6", "f7"]
+WOE_TEXTS = ["gender", "education", "occupation"]
+
+
+def woe_iv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of evidence of every bin and information value of every column against B's label.
+
+    Each party gets its table with weights in place of its binned columns; the bins are kept with their
+    edges, to encode later rows alike."""
+    work = job_dir(spark, "woe_iv")
+    frame = matched_table(spark, folder, work)
+    labelled = frame.df.where(F.col("label").isin(0, 1))
+    model = fit_woe(labelled, WOE_NUMBERS, WOE_TEXTS, "label", 5, work)
+    model.save(f"{work}/model")
+    write_parties(frame.with_df(model.transform(labelled)), output_paths(work, frame))
+    return model.bins.where("rows > 0").select("column", "bin", "rows", "positives", "woe", "iv")
+
+
 # Jobs over one party's whole table (repeats kept).
 
 def scaler_fit_apply(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,8 @@ JOBS = {
     "boost_stump": modeling.boost_stump,
     "preprocess_chain": preparation.preprocess_chain,
     "status_dag_timing": status_jobs.status_dag_timing,
+    "woe_iv_job": preparation.woe_iv_job,
+    "score_stability_job": modeling.score_stability_job,
 }
 
 
