@@ -4,10 +4,9 @@ Training is histogram based. Every feature is bucketed once at sketch quantiles
 candidate thresholds) into a narrow training table that is materialised. Each tree level is
 one aggregate: rows are routed to their current node by a column expression of the tree
 grown so far, and ``groupBy(node, feature, bucket)`` sums gradients and hessians with
-map-side partial aggregation. Only that histogram (nodes x features x buckets rows, bounded
-by the parameters, not the data) reaches the driver, where the best split of each node is
-chosen. After each tree the margin is updated and the table is materialised again, which
-keeps plans small and survives executor loss.
+map-side partial aggregation. Running sums over that histogram rate every split, and one row for
+each node, its best split, reaches the driver. After each tree the margin is updated and the table is
+materialised again, which keeps plans small and survives executor loss.
 
 Missing values (NULL or NaN) go to a learned default side. A row goes left when its value is
 below the node's threshold. Nodes are numbered 0, children of n being 2n+1 and 2n+2.
@@ -205,42 +204,34 @@ def _bucket(x: Column, edges: list[float]) -> Column:
     return F.when(x.isNull(), F.lit(-1)).otherwise(cnt)
 
 
-def _best_splits(hist: dict, n_edges: list[int], lam: float, allowed: list[int]):
-    """Best split per node from {node: {feature: (G[b], H[b], G_miss, H_miss)}}.
+def best_splits(hist: DataFrame, buckets: list[int], lam: float) -> DataFrame:
+    """The best split of every node, one row each, from sums of gradients by (node, f, b).
 
-    Returns {node: (feature index, bucket bound, default_left, gain, (GL, HL), (GR, HR))}.
+    ``b`` is the bucket of feature number ``f``, -1 for missing values, and ``buckets`` has the number of
+    each feature's buckets. Running sums over the buckets give the left side of every possible bound; missing
+    values are tried on either side. The highest gain wins, then the first feature, the lowest bound and the
+    left side. Returns (node, G, H, best): the node's sums, and ``best`` with f, bound (rows of lower
+    buckets go left), default_left, gain, GL and HL, or NULL where no split gains anything.
     """
-    out = {}
-    for node, per_f in hist.items():
-        best = None
-        for fi in allowed:
-            if fi not in per_f:
-                continue
-            g, h, gm, hm = per_f[fi]
-            G, H = g.sum() + gm, h.sum() + hm
-            parent = G * G / (H + lam)
-            gl, hl = np.cumsum(g)[:-1], np.cumsum(h)[:-1]
-            for k in range(len(gl)):
-                for miss_left in (True, False):
-                    GL = gl[k] + (gm if miss_left else 0.0)
-                    HL = hl[k] + (hm if miss_left else 0.0)
-                    GR, HR = G - GL, H - HL
-                    if HL <= 0 or HR <= 0:
-                        continue
-                    gain = round(GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent, GAIN_DIGITS)
-                    if gain <= 0:
-                        continue
-                    cand = (-gain, fi, k, not miss_left, (GL, HL), (GR, HR))
-                    if best is None or cand[:4] < best[:4]:
-                        best = cand
-        if best is not None:
-            out[node] = (best[1], best[2] + 1, not best[3], -best[0], best[4], best[5])
-    return out
-
-
-def _node_totals(per_f: dict) -> tuple[float, float]:
-    g, h, gm, hm = next(iter(per_f.values()))
-    return float(g.sum() + gm), float(h.sum() + hm)
+    # SQL text, since this runs for every level of every tree and columns built one by one take longer
+    # than the search. One exchange serves the sums and the choice; a node has features x buckets rows.
+    cell = "PARTITION BY node, f"
+    upto = f"{cell} ORDER BY b ROWS UNBOUNDED PRECEDING"
+    sums = hist.repartition("node").selectExpr(
+        "node", "f", "b", f"sum(G) OVER ({cell}) AS G", f"sum(H) OVER ({cell}) AS H",
+        f"sum(if(b < 0, G, 0D)) OVER ({cell}) AS gm", f"sum(if(b < 0, H, 0D)) OVER ({cell}) AS hm",
+        f"sum(if(b < 0, 0D, G)) OVER ({upto}) AS gl", f"sum(if(b < 0, 0D, H)) OVER ({upto}) AS hl",
+        f"min(if(b < 0, NULL, b)) OVER ({cell}) AS lowest")
+    # Below the lowest bucket there is a bound of its own only if that isn't the first one.
+    tried = sums.selectExpr(
+        "node", "f", "G", "H", "CASE WHEN b >= 0 THEN b + 1 WHEN lowest > 0 THEN 1 END AS bound",
+        "inline(array(struct(true AS default_left, gl + gm AS GL, hl + hm AS HL), struct(false AS default_left, gl AS GL, hl AS HL)))")
+    last = f"element_at(array({', '.join(map(str, buckets))}), f + 1)"
+    gain = f"round(GL * GL / (HL + {lam}D) + (G - GL) * (G - GL) / (H - HL + {lam}D) - G * G / (H + {lam}D), {GAIN_DIGITS})"
+    rated = tried.selectExpr("*", f"if(bound < {last} AND HL > 0 AND H - HL > 0, {gain}, NULL) AS gain")
+    return rated.groupBy("node").agg(
+        F.expr("min_by(G, f) AS G"), F.expr("min_by(H, f) AS H"),
+        F.expr("max_by(struct(f, bound, default_left, gain, GL, HL), if(gain > 0, struct(gain, -f, -bound, default_left), NULL)) AS best"))
 
 
 def _route(levels: list[dict], bucket_cols: list[str]) -> Column:
@@ -301,39 +292,24 @@ def train_boosted_trees(df: DataFrame, features: list[str], label: str, key: lis
             u = (F.abs(F.xxhash64(*[F.col(k) for k in key], F.lit(int(p["seed"])), F.lit(t)))
                  % F.lit(1_000_000)) / F.lit(1_000_000.0)
             rows = rows.where(u < F.lit(float(p["subsample"])))
+        cells = "inline(array(" + ", ".join(f"struct({i} AS f, {bcols[i]} AS b)" for i in allowed) + "))"
         levels: list[dict] = []
         nodes: dict[int, Node] = {}
         totals: dict[int, tuple[float, float]] = {}
         frontier = {0}
         for depth in range(int(p["max_depth"])):
-            routed = rows.withColumn("_node", _route(levels, bcols))
-            cells = F.array(*[F.struct(F.lit(i).alias("f"), F.col(bcols[i]).alias("b"))
-                              for i in allowed])
-            hist = (routed.where(F.col("_node").isin(list(frontier)))
-                          .select("_node", "_g", "_h", F.inline(cells))
-                          .groupBy("_node", "f", "b").agg(F.sum("_g").alias("G"),
-                                                          F.sum("_h").alias("H"))).collect()
-            per: dict = {}
-            for r in hist:
-                nb = len(edges[features[r["f"]]]) + 1
-                slot = per.setdefault(r["_node"], {}).setdefault(
-                    r["f"], [np.zeros(nb), np.zeros(nb), 0.0, 0.0])
-                if r["b"] < 0:
-                    slot[2] += r["G"]
-                    slot[3] += r["H"]
-                else:
-                    slot[0][r["b"]] += r["G"]
-                    slot[1][r["b"]] += r["H"]
-            for n in frontier:
-                if n in per:
-                    totals[n] = _node_totals(per[n])
-            splits = _best_splits(per, [len(edges[f]) for f in features], lam, allowed)
+            hist = rows.withColumn("node", _route(levels, bcols)).where(f"node IN ({', '.join(map(str, frontier))})") \
+                .selectExpr("node", "_g", "_h", cells).groupBy("node", "f", "b").agg(F.expr("sum(_g) AS G"), F.expr("sum(_h) AS H"))
             level = {}
-            for n, (fi, k, default_left, _, left_gh, right_gh) in splits.items():
-                f = features[fi]
-                nodes[n] = Node(n, f, float(edges[f][k - 1]), bool(default_left))
-                level[n] = (fi, k, bool(default_left))
-                totals[2 * n + 1], totals[2 * n + 2] = left_gh, right_gh
+            for r in best_splits(hist, [len(edges[f]) + 1 for f in features], lam).collect():
+                n, best = r["node"], r["best"]
+                totals[n] = (r["G"], r["H"])
+                if best is not None:
+                    f = features[best["f"]]
+                    nodes[n] = Node(n, f, float(edges[f][best["bound"] - 1]), best["default_left"])
+                    level[n] = (best["f"], best["bound"], best["default_left"])
+                    totals[2 * n + 1] = (best["GL"], best["HL"])
+                    totals[2 * n + 2] = (r["G"] - best["GL"], r["H"] - best["HL"])
             levels.append(level)
             frontier = {c for n in level for c in (2 * n + 1, 2 * n + 2)}
             if not frontier:

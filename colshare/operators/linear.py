@@ -5,10 +5,11 @@ Two trainers:
 * :func:`gradient_descent` runs full-batch steps; each step is one aggregate of the
   gradient over all rows (weights enter as literals), so every intermediate weight is
   reproducible exactly.
-* :func:`train_sgd` runs mini-batch SGD. One Spark job per epoch: every task walks its
-  partition in mini-batches of ``batch_size`` rows starting from the current weights, and the
-  driver averages the tasks' weights by row count (iterative parameter mixing). Rows are
-  hash-partitioned by key and sorted, so the batches are the same on every run.
+* :func:`train_sgd` runs mini-batch SGD. A hash of the key deals the rows into blocks of about
+  ``BLOCK_ROWS``, in an order that follows the hash too. In every epoch, one Spark job walks each
+  block in mini-batches of ``batch_size`` rows from the current weights and averages the blocks'
+  weights by row count (iterative parameter mixing). So the batches, and with them the model,
+  follow from the data alone, however many cores and partitions there are.
 
 Scoring is a column expression (dot product and link), with no shuffle.
 """
@@ -19,14 +20,13 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from colshare.functions.links import SIG_TYPES, sigmoid_col, sigmoid_np
 from colshare.functions.values import as_double, column_types, require_columns
-from colshare.session import materialize, new_work_dir, shuffle_partitions
+from colshare.session import materialize, new_work_dir
 
 INTERCEPT = "_intercept"
 REG_TYPES = ("logistic", "linear")
@@ -160,33 +160,38 @@ def gradient_descent(df: DataFrame, features: list[str], label: str, steps: int
     return out
 
 
+# Rows of a block, which one task walks in turn; fewer give more tasks, more give steadier steps.
+BLOCK_ROWS = 4096
+
+
+def training_blocks(rows: DataFrame, d: int, key: list[str]) -> DataFrame:
+    """Blocks of about ``BLOCK_ROWS`` rows of :func:`training_rows`, each one row: the features and the
+    label of all its rows, one after another. Equal rows go by their values, so nothing is left to chance."""
+    blocks = -(-rows.count() // BLOCK_ROWS)
+    turn = F.xxhash64(*key)
+    values = F.array(*[f"x{i}" for i in range(d)], "y")
+    dealt = rows.select(F.pmod(F.xxhash64(turn), F.lit(max(1, blocks))).alias("block"), F.struct(turn.alias("turn"), values.alias("v")).alias("row"))
+    return dealt.groupBy("block").agg(F.flatten(F.sort_array(F.collect_list("row"))["v"]).alias("v")).select("v")
+
+
 def _epoch_pass(d: int, w: np.ndarray, b: float, p: dict):
+    """Walk every block from the same weights. Yields its row count, and that times its intercept and weights."""
     lr, bs = float(p["learning_rate"]), int(p["batch_size"])
     penalty, strength = p["penalty"], float(p["l2_norm"])
     linear, sig = p["reg_type"] == "linear", p["sig_type"]
-    cols = [f"x{i}" for i in range(d)]
 
     def run(batches):
-        ww, bb, n = w.copy(), float(b), 0
-        pending = None
-        for pdf in batches:
-            pending = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
-            while len(pending) >= bs:
-                chunk, pending = pending.iloc[:bs], pending.iloc[bs:].reset_index(drop=True)
-                ww, bb = _step(chunk, ww, bb)
-                n += len(chunk)
-        if pending is not None and len(pending):
-            ww, bb = _step(pending, ww, bb)
-            n += len(pending)
-        yield pd.DataFrame({"n": [n], "b": [bb], **{f"w{i}": [ww[i]] for i in range(d)}})
-
-    def _step(chunk, ww, bb):
-        x = chunk[cols].to_numpy(dtype=float)
-        y = chunk["y"].to_numpy(dtype=float)
-        z = bb + x @ ww
-        r = (z if linear else sigmoid_np(z, sig)) - y
-        grad = x.T @ r / len(y)
-        return _prox(ww, lr, penalty, strength, grad), bb - lr * float(r.mean())
+        for batch in batches:
+            for block in batch["v"]:
+                rows = block.values.to_numpy().reshape(-1, d + 1)
+                ww, bb = w.copy(), float(b)
+                for at in range(0, len(rows), bs):
+                    x, y = rows[at:at + bs, :d], rows[at:at + bs, d]
+                    z = bb + x @ ww
+                    r = (z if linear else sigmoid_np(z, sig)) - y
+                    ww, bb = _prox(ww, lr, penalty, strength, x.T @ r / len(y)), bb - lr * float(r.mean())
+                total = len(rows) * np.array([1.0, bb, *ww])
+                yield pa.record_batch([pa.array([total.tolist()], pa.list_(pa.float64()))], ["total"])
     return run
 
 
@@ -197,24 +202,18 @@ def train_sgd(df: DataFrame, features: list[str], label: str, key: list[str],
     p = check_params(params)
     spark = df.sparkSession
     d = len(features)
-    rows = training_rows(df, features, label, key)
-    parts = shuffle_partitions(spark)
-    rows = rows.repartition(parts, *key).sortWithinPartitions(*key)
-    rows = materialize(rows.select(*[f"x{i}" for i in range(d)], "y", *key),
-                       (work_dir or new_work_dir(spark, "sgd")) + "/rows")
-    w, b = np.zeros(d), 0.0
-    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("b", T.DoubleType())] +
-                          [T.StructField(f"w{i}", T.DoubleType()) for i in range(d)])
-    n_rows = 0
+    work = work_dir or new_work_dir(spark, "sgd")
+    rows = materialize(training_rows(df, features, label, key), f"{work}/rows")
+    blocks = materialize(training_blocks(rows, d, key), f"{work}/blocks")
+    w, b, n_rows = np.zeros(d), 0.0, 0
+    sums = [F.expr(f"sum(total[{i}])") for i in range(d + 2)]
     for _ in range(int(p["epochs"])):
-        res = rows.mapInPandas(_epoch_pass(d, w, b, p), schema).where(F.col("n") > 0).collect()
-        n_rows = sum(r["n"] for r in res)
-        if not n_rows:
+        total = blocks.mapInArrow(_epoch_pass(d, w, b, p), "total array<double>").agg(*sums).first()
+        if not total[0]:
             raise ValueError("no training rows: every row misses a feature or the label")
-        nan = float("nan")
-        w = sum(np.array([nan if r[f"w{i}"] is None else r[f"w{i}"] for i in range(d)]) * r["n"]
-                for r in res) / n_rows
-        b = sum((nan if r["b"] is None else r["b"]) * r["n"] for r in res) / n_rows
+        n_rows = int(total[0])
+        b, *mean = [x / n_rows for x in total[1:]]
+        w = np.array(mean)
         _check_finite(w, b)
     return LinearModel(list(features), {f: float(w[i]) for i, f in enumerate(features)}, float(b),
                        p["reg_type"], p["sig_type"] if p["reg_type"] == "logistic" else "real",

@@ -58,6 +58,22 @@ def test_sgd_learns_planted_signal_and_rejects_bad_params(spark):
                   {"reg_type": "linear", "learning_rate": 10.0})
 
 
+def test_batches_follow_the_data_alone(spark, monkeypatch):
+    """Equal weights from any number and order of partitions, repeated keys included."""
+    from colshare.operators import linear
+
+    monkeypatch.setattr(linear, "BLOCK_ROWS", 500)
+    pdf, df = planted(spark)
+    df = df.unionByName(df.limit(0)).unionByName(spark.createDataFrame(pdf.head(40)).withColumn("a", F.lit(0.5)))
+    models = []
+    for parts, order in ((1, "id"), (7, "a"), (13, "d")):
+        monkeypatch.setattr(linear, "materialize", lambda rows, path, n=parts: rows.repartition(n).persist())
+        models.append(train_sgd(df.orderBy(order).repartition(parts), ["a", "b", "c", "d"], "y", ["id"], {"epochs": 2}))
+    for m in models[1:]:
+        assert m.train_rows == models[0].train_rows == len(pdf.dropna()) + len(pdf.head(40).dropna())
+        assert [w for *_, w in m.weight_rows()] == pytest.approx([w for *_, w in models[0].weight_rows()], rel=1e-9)
+
+
 def test_l1_shrinks_noise_features(spark):
     _, df = planted(spark)
     m = train_sgd(df, ["a", "b", "c", "d"], "y", ["id"],
@@ -87,6 +103,32 @@ def test_stump_matches_brute_force(spark):
     assert r["left_rows"] == best[5] and r["left_rows"] + r["right_rows"] == len(pdf)
 
 
+def test_best_splits_match_brute_force(spark):
+    """Features with empty lowest buckets, without missing values and with nothing else."""
+    from colshare.operators.boosting import best_splits
+
+    rng, buckets, lam = np.random.default_rng(4), [5, 4, 3, 1], 0.1
+    rows = [(n, f, b, float(rng.normal()), float(rng.random()) + 0.1) for n in range(12) for f in range(4) for b in range(-1, buckets[f])
+            if rng.random() < 0.6 or (f == 0 and b == -1)]
+    df = spark.createDataFrame(rows, "node int, f int, b int, G double, H double")
+    got = {r["node"]: r for r in best_splits(df, buckets, lam).collect()}
+    for node in range(12):
+        best = None
+        for f in range(4):
+            own = {b: np.array([g, h]) for n, k, b, g, h in rows if (n, k) == (node, f)}
+            for bound in range(1, buckets[f]):
+                for left in (True, False):
+                    gl, hl = sum([v for b, v in own.items() if 0 <= b < bound or (left and b < 0)], np.zeros(2))
+                    gr, hr = sum([v for b, v in own.items() if b >= bound or (not left and b < 0)], np.zeros(2))
+                    gain = gl ** 2 / (hl + lam) + gr ** 2 / (hr + lam) - (gl + gr) ** 2 / (hl + hr + lam)
+                    if hl > 0 and hr > 1e-12 and round(gain, 9) > 0 and (best is None or (-round(gain, 9), f, bound, not left) < best[:4]):
+                        best = (-round(gain, 9), f, bound, not left, gl, hl)
+        row = got[node]["best"]
+        assert (row is None) == (best is None)
+        if best:
+            assert (-row["gain"], row["f"], row["bound"], not row["default_left"], row["GL"], row["HL"]) == pytest.approx(best)
+
+
 def test_boosted_trees_learn_and_respect_limits(spark):
     _, df = planted(spark, 2000)
     model = train_boosted_trees(df, ["a", "b", "c", "d"], "y", ["id"],
