@@ -8,13 +8,16 @@ small d x d linear algebra of the VIF runs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colshare.functions.quantiles import approx_quantiles, exact_quantiles, long_values
 from colshare.functions.values import as_double, column_types, is_numeric, require_columns
+from colshare.session import shuffle_partitions
 
 PROFILE_SCHEMA = ("column string, dtype string, total_count bigint, count bigint, "
                   "null_count bigint, null_ratio double, min double, max double, mean double, "
@@ -94,24 +97,65 @@ def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return out.dropna(subset=columns) if columns else out
 
 
-def covariance_moments(df: DataFrame, columns: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
-    """Row count, means and the population covariance matrix of NULL-free double columns,
-    from one aggregate of d + d(d+1)/2 numerically stable moment accumulators."""
-    d = len(columns)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"mu{i}") for i, c in enumerate(columns)]
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.covar_pop(columns[i], columns[j]).alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).first()
-    n = row["n"]
-    mu = np.array([row[f"mu{i}"] if row[f"mu{i}"] is not None else np.nan for i in range(d)])
-    cov = np.full((d, d), np.nan)
-    for i in range(d):
-        for j in range(i, d):
-            v = row[f"c{i}_{j}"]
-            cov[i, j] = cov[j, i] = np.nan if v is None else v
-    return n, mu, cov
+Moments = tuple[int, np.ndarray, np.ndarray]
+MERGED_AT_ONCE = 32
+
+
+def _merged(a: Moments | None, b: Moments) -> Moments:
+    """Row count, means and centred cross products of two sets of rows together."""
+    if a is None:
+        return b
+    n, apart = a[0] + b[0], b[1] - a[1]
+    return n, a[1] + apart * (b[0] / n), a[2] + b[2] + np.outer(apart, apart) * (a[0] * b[0] / n)
+
+
+def _moments_row(m: Moments | None) -> Iterator[pa.RecordBatch]:
+    if m is not None:
+        yield pa.record_batch([pa.array([m[0]]), pa.array([m[1].tobytes()]), pa.array([m[2].tobytes()])], ["n", "mean", "products"])
+
+
+def _read_moments(n: int, mean: bytes, products: bytes) -> Moments:
+    mean = np.frombuffer(mean)
+    return n, mean, np.frombuffer(products).reshape(len(mean), len(mean))
+
+
+def _own_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        if len(batch):
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            # Measured from the first row, a constant column is exactly 0.
+            first, x = x[0], x - x[0]
+            mean = x.mean(0)
+            x -= mean
+            total = _merged(total, (len(x), first + mean, x.T @ x))
+    yield from _moments_row(total)
+
+
+def _merge_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            total = _merged(total, _read_moments(*row))
+    yield from _moments_row(total)
+
+
+def covariance_moments(df: DataFrame, columns: list[str]) -> Moments:
+    """Row count, means and the population covariance matrix of NULL-free double columns.
+
+    One pass: every task folds its rows into one matrix, and the matrices merge step by step, so that
+    the number of columns, not of rows, bounds what a task or the driver holds.
+    """
+    schema, parts = "n long, mean binary, products binary", shuffle_partitions(df.sparkSession)
+    rows = df.select(*columns).mapInArrow(_own_moments, schema)
+    while parts > 0:
+        parts //= MERGED_AT_ONCE
+        rows = rows.repartition(max(1, parts)).mapInArrow(_merge_moments, schema)
+    row = rows.first()
+    if row is None:
+        return 0, np.full(len(columns), np.nan), np.full((len(columns), len(columns)), np.nan)
+    n, mean, products = _read_moments(*row)
+    return n, mean, products / n
 
 
 def correlation_matrix(cov: np.ndarray, n: int) -> np.ndarray:

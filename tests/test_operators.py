@@ -280,3 +280,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert outs[0] == outs[1]
 
 
+
+
+def test_wide_correlation_takes_one_pass(spark):
+    """500 made-up columns: noise, a common part, a constant and one that hardly varies far from 0."""
+    import numpy as np
+
+    from colshare.operators.statistics import complete_rows, correlation_matrix, covariance_moments
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 500)) + rng.normal(size=(400, 1))
+    x[:, 7], x[:, 8] = 0.1, 1e9 + rng.normal(size=400)
+    names = [f"c{i}" for i in range(500)]
+    df = spark.createDataFrame([(r.tolist(),) for r in x] + [([None] * 500,)], "v array<double>").repartition(5)
+    n, mean, cov = covariance_moments(complete_rows(df.selectExpr(*[f"v[{i}] AS {c}" for i, c in enumerate(names)]), names), names)
+    r, own = correlation_matrix(cov, n), [i for i in range(500) if i != 7]
+    assert n == 400 and np.isnan(r[7]).all() and np.allclose(mean, x.mean(0))
+    assert np.allclose(r[np.ix_(own, own)], np.corrcoef(x[:, own].T), atol=1e-6)
