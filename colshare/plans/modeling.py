@@ -16,11 +16,13 @@ from colshare.operators.preparation import Preparation, fit_preparation
 from colshare.operators.scaling import fit_standard_scaler
 from colshare.operators.stability import stability_index
 from colshare.operators.statistics import table_statistics
-from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, job_dir, load, load_party,
+from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, TABLES, job_dir, load, load_party,
                                    matched_members, matched_table, write_and_reload)
+from colshare.plans.requests import delivered, run_prediction
 from colshare.sources.models import (deliver_predictions, linear_from_rows, load_linear,
                                      load_trees, save_linear, save_trees)
 from colshare.sources.reports import write_report
+from colshare.sources.tables import table_path
 from colshare.operators.assemble import assemble
 from colshare.operators.evaluation import binary_eval
 
@@ -80,26 +82,42 @@ def model_rows(spark: SparkSession, folder: str, model_id: str):
             .select("reg_type", "sig_type", "party", "feature", "weight").collect())
 
 
-def stored_linear(spark: SparkSession, folder: str, model_id: str, job: str):
-    """Save a model of the ``lr_models`` table in the per-party store and load it back."""
+def store_linear(spark: SparkSession, folder: str, model_id: str, job: str) -> str:
+    """Save a model of the ``lr_models`` table in the per-party store; returns its path."""
     model = linear_from_rows(model_rows(spark, folder, model_id), RECEIVER)
-    path = job_dir(spark, job) + "/model"
-    save_linear(model, path, spark)
-    return load_linear(spark, path)
+    return save_linear(model, job_dir(spark, job) + "/model", spark)
+
+
+def stored_linear(spark: SparkSession, folder: str, model_id: str, job: str):
+    return load_linear(spark, store_linear(spark, folder, model_id, job))
+
+
+def member_prediction(spark: SparkSession, folder: str, model_path: str, job: str, **options) -> tuple[str, DataFrame]:
+    """Have a stored model score the members of parties A and B; returns the receiver and what it got."""
+    work = job_dir(spark, job)
+    request = {"model": model_path, "inputs": {p: table_path(folder, TABLES[p]) for p in (PARTY_A, PARTY_B)},
+               "keys": {p: [MEMBER_KEY] for p in (PARTY_A, PARTY_B)},
+               "outputs": {p: f"{work}/{p}" for p in (PARTY_A, PARTY_B)}, **options}
+    receiver, _ = run_prediction(spark, request)
+    return receiver, delivered(spark, request, receiver)
 
 
 def lr_predict_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score matched members with the stored linear model and deliver (id, label,
     probability, prediction) to party B only; the result is the delivered table."""
-    model = stored_linear(spark, folder, "lr-member-risk-v1", "lr_predict")
-    m = matched_members(spark, folder)
-    missing = [f for f in model.features if f not in m.df.columns]
-    if missing:
-        raise ValueError(f"model features missing from the parties' tables: {missing}")
-    scores = model.score(m.df).select(*SCORE_COLUMNS)
-    path = job_dir(spark, "lr_predict") + f"/{RECEIVER}"
-    deliver_predictions(scores, path)
-    return spark.read.parquet(path)
+    model = store_linear(spark, folder, "lr-member-risk-v1", "lr_predict")
+    return member_prediction(spark, folder, model, "lr_predict", carry=[LABEL])[1]
+
+
+def prediction_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two requests: model v2 for the label party, which is the default, and model v1 for party A."""
+    out = None
+    for turn, (model_id, options) in enumerate([("lr-member-risk-v2", {}), ("lr-member-risk-v1", {"receiver": PARTY_A})], 1):
+        model = store_linear(spark, folder, model_id, "prediction_requests")
+        receiver, got = member_prediction(spark, folder, model, "prediction_requests", **options)
+        rows = got.select(F.lit(turn).alias("request"), F.lit(receiver).alias("receiver"), "id", "probability", "prediction")
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -193,28 +211,26 @@ def tree_model_rows(spark, folder, model_id):
     return load(spark, folder, "tree_nodes").where(F.col("model_id") == model_id)
 
 
-def stored_trees(spark: SparkSession, folder: str, model_id: str, job: str):
-    """Save a model of the ``tree_nodes`` table in the per-party store and load it back."""
+def store_trees(spark: SparkSession, folder: str, model_id: str, job: str) -> str:
+    """Save a model of the ``tree_nodes`` table in the per-party store; returns its path."""
     from colshare.operators.boosting import from_node_rows
 
-    nodes = tree_model_rows(spark, folder, model_id)
-    rows = nodes.collect()
+    rows = tree_model_rows(spark, folder, model_id).collect()
     if not rows:
         raise ValueError(f"no tree model {model_id!r}")
     owners = {r["feature"]: r["party"] for r in rows if r["feature"]}
     model = from_node_rows(rows, rows[0]["base_score"], rows[0]["objective"], owners)
     model.label_party = RECEIVER
-    path = job_dir(spark, job) + "/model"
-    save_trees(model, path, spark)
-    return load_trees(spark, path)
+    return save_trees(model, job_dir(spark, job) + "/model", spark)
+
+
+def stored_trees(spark: SparkSession, folder: str, model_id: str, job: str):
+    return load_trees(spark, store_trees(spark, folder, model_id, job))
 
 
 def xgb_predict_job(spark: SparkSession, folder: str) -> DataFrame:
-    model = stored_trees(spark, folder, "xgb-member-risk-v1", "xgb_predict")
-    scores = model.score(matched_members(spark, folder).df).select(*SCORE_COLUMNS)
-    path = job_dir(spark, "xgb_predict") + f"/{RECEIVER}"
-    deliver_predictions(scores, path)
-    return spark.read.parquet(path)
+    model = store_trees(spark, folder, "xgb-member-risk-v1", "xgb_predict")
+    return member_prediction(spark, folder, model, "xgb_predict", carry=[LABEL])[1]
 
 
 def xgb_score_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The matched jobs run on the member table of parties A and B (see
 :func:`colshare.plans.common.matched_members`), update each column at its owner and write
-every party's updated table; their result is the table read back from those outputs.
+every party's updated table once, straight from the matched one.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from colshare.operators.imputation import fit_fill, mode_values
 from colshare.operators.scaling import (StandardScalerModel, fit_minmax_scaler,
                                         fit_standard_scaler)
 from colshare.operators.woe import fit_woe
-from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, PARTY_C, job_dir, load_party,
+from colshare.plans.common import (MEMBER_KEY, PARTY_A, PARTY_B, PARTY_C, TABLES, job_dir, load_party,
                                    matched_members, matched_table, output_paths, write_and_reload)
-from colshare.sources.tables import write_parties
+from colshare.plans.requests import apply_task, run_preparation
+from colshare.sources.tables import table_path, write_parties
 
 NUMERIC_FEATURES = ["age", "income", "f0", "f1", "f2", "education_years", "work_years", "f6", "f7"]
 FIRST_HALF = ["Jan", "Feb", "Mar", "Apr", "May", "Jun"]
@@ -34,17 +35,13 @@ def apply(model, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
 
-def run_matched(spark: SparkSession, folder: str, job: str, columns: list[str], fit,
-                owners_update=None) -> DataFrame:
+def run_matched(spark: SparkSession, folder: str, job: str, columns: list[str], fit) -> DataFrame:
     """Fit on the matched table, apply, write per-party outputs, return id + ``columns``."""
     work = job_dir(spark, job)
     frame = matched_table(spark, folder, work)
-    model = fit(frame.df)
-    out = frame.with_df(apply(model, frame.df))
-    if owners_update is not None:
-        out = out.with_df(out.df, owners_update(frame, model))
-    back = write_and_reload(spark, out, work)
-    return back.df.select(MEMBER_KEY, *columns)
+    out = frame.with_df(apply(fit(frame.df), frame.df))
+    write_parties(out, output_paths(work, out))
+    return out.df.select(MEMBER_KEY, *columns)
 
 
 def standard_scaler_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,16 +69,11 @@ def onehot_encoder_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace education (party B) and gender (party A) by 0/1 indicator columns."""
     work = job_dir(spark, "onehot_encoder")
     frame = matched_table(spark, folder, work)
-    model = fit_onehot(frame.df, ["education", "gender"])
-    names = model.names([c for c in frame.df.columns if c not in model.columns])
-    owners = {c: p for c, p in frame.owners.items() if c not in model.columns}
-    for c in model.columns:
-        for n, _ in names[c]:
-            owners[n] = frame.owners[c]
-    out = frame.with_df(model.transform(frame.df, unseen="zeros"), owners)  # fitted on these rows
-    back = write_and_reload(spark, out, work)
-    generated = [n for c in model.columns for n, _ in names[c]]
-    return back.df.select(MEMBER_KEY, *generated)
+    columns = ["education", "gender"]
+    out = apply_task(frame, {"task": "onehot", "columns": columns})
+    write_parties(out, output_paths(work, out))
+    new = [c for c in out.df.columns if c not in frame.df.columns]
+    return out.df.select(MEMBER_KEY, *sorted(new, key=lambda c: columns.index(c.split("_")[0])))
 
 
 def equal_width_binning_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +117,18 @@ def preprocess_chain(spark: SparkSession, folder: str) -> DataFrame:
     return step3.df.select(MEMBER_KEY, *cols)
 
 
+def preparation_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare the months of members of parties A and C as a caller asks: fill, rescale, bin and encode."""
+    work, keys = job_dir(spark, "preparation_request"), {PARTY_A: ["uid", "month"], PARTY_C: ["user_key", "month"]}
+    request = {
+        "inputs": {p: table_path(folder, TABLES[p]) for p in keys}, "keys": keys, "outputs": {p: f"{work}/{p}" for p in keys},
+        "tasks": [{"task": "fill", "columns": ["income", "score", "usage_minutes"], "params": {"strategy": "mean"}},
+                  {"task": "rescale", "columns": ["score", "usage_minutes"], "params": {"feature_range": [0, 1]}},
+                  {"task": "equal_width_bins", "columns": ["income"], "params": {"n_bins": 4}},
+                  {"task": "label_codes", "columns": ["city", "plan"]}]}
+    return run_preparation(spark, request).df.select("uid", "month", "income", "score", "usage_minutes", "city", "plan")
+
+
 WOE_NUMBERS = ["age", "income", "f0", "f1", "work_years", "f6", "f7"]
 WOE_TEXTS = ["gender", "education", "occupation"]
 

@@ -120,6 +120,11 @@ def load_trees(spark: SparkSession, path: str) -> TreeEnsemble:
     return model
 
 
+def load_model(spark: SparkSession, path: str) -> LinearModel | TreeEnsemble:
+    """The model at ``path``, whichever of the two kinds it is."""
+    return load_trees(spark, path) if read_meta(spark, f"{path}/meta").get("model_type") == TREES_TYPE else load_linear(spark, path)
+
+
 def deliver_predictions(scores: DataFrame, path: str) -> int:
     """Write ``scores``, with NaN as NULL, to the receiver's output at ``path`` and return only the
     number of rows written (counted while writing, with no second pass over the data)."""

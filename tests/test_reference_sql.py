@@ -73,6 +73,8 @@ JOBS = {
     "preprocess_chain": preparation.preprocess_chain,
     "status_dag_timing": status_jobs.status_dag_timing,
     "woe_iv_job": preparation.woe_iv_job,
+    "preparation_requests_job": preparation.preparation_requests_job,
+    "prediction_requests_job": modeling.prediction_requests_job,
     "score_stability_job": modeling.score_stability_job,
 }
 
