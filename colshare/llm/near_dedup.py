@@ -41,6 +41,7 @@ def _sign(size: int):
         hasher, rng = Hasher(), np.random.default_rng(5)
         factors = rng.integers(1, 1 << 31, HASHES).astype("uint32") * np.uint32(2) + np.uint32(1)
         shifts = rng.integers(0, 1 << 32, HASHES).astype("uint32")
+        salts = rng.integers(0, 1 << 63, (HASHES, 1)).astype("uint64")
         places = np.arange(BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS)
         for rows, data, ends in chunks(batches):
             text, _, _, words = hasher.words(data, ends)
@@ -61,8 +62,10 @@ def _sign(size: int):
             for k in range(BAND_ROWS):
                 band = mix(band * np.uint64(31) + minima[places[:, k]].T.astype("uint64") + np.uint64(1))
             band = mix(band + np.arange(BANDS, dtype="uint64"))
-            planes = [np.packbits((minima >> b) & 1, axis=0).T.reshape(len(first), -1, 8) for b in range(KEPT_BITS)]
-            packed = np.concatenate(planes, axis=1).reshape(len(first), -1)
+            # The low bits of different minima are equal by chance only if each position hashes anew.
+            low = mix(mix(minima + salts))
+            planes = [np.packbits((low >> np.uint64(b)) & np.uint64(1) > 0, axis=0).T for b in range(KEPT_BITS)]
+            packed = np.ascontiguousarray(np.concatenate(planes, axis=1))
             at = np.full(len(rows), -1)
             at[filled] = np.arange(len(first))
             bands = [band[i].view("int64") if i >= 0 else None for i in at]
@@ -178,6 +181,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns kept."""
     found = near_duplicates(docs, shingle_words, percent, id_col, text_col)
-    gone = found.where("NOT kept").select(F.struct("doc_id", "text_key").alias("_gone")).distinct()
+    gone = found.where("NOT kept").select(F.struct("doc_id", "text_key").alias("key")).distinct().alias("gone_documents")
     key = F.struct(F.col(id_col), F.md5(text_or_empty(text_col)))
-    return docs.join(gone, key.eqNullSafe(F.col("_gone")), "left_anti")
+    return docs.join(gone, key.eqNullSafe(F.col("gone_documents.key")), "left_anti")

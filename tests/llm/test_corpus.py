@@ -69,6 +69,30 @@ def test_near_duplicates_match_all_pairs(docs):
         assert r["kept"] == (r["doc_id"] == least[r["doc_id"]])
 
 
+def test_texts_without_words_stand_alone(spark):
+    """One such text in a file of its own, and a table of nothing else."""
+    from colshare.llm.near_dedup import drop_near_duplicates, near_duplicates
+    from colshare.session import new_work_dir
+
+    path, schema = new_work_dir(spark, "wordless"), "doc_id long, text string, key string, _gone string"
+    spark.createDataFrame([(i, f"{BASE} {i // 2}", "k", "g") for i in range(30)], schema).coalesce(1).write.parquet(f"{path}/a")
+    for i, text in enumerate([None, "", " \n"]):
+        spark.createDataFrame([(100 + i, text, "k", "g")], schema).write.parquet(f"{path}/b{i}")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.read.parquet(f"{path}/*"), shingle_words=2).collect()}
+    assert len(got) == 33 and all(got[i] == i for i in (100, 101, 102)) and all(got[i] == 0 for i in range(30))
+    assert {r["doc_id"] for r in drop_near_duplicates(spark.read.parquet(f"{path}/*"), shingle_words=2).collect()} == {0, 100, 101, 102}
+    assert near_duplicates(spark.read.parquet(f"{path}/b0")).first()["kept"]
+
+
+def test_small_sets_at_the_limit_are_linked(spark):
+    """400 made-up pairs that have 4 of 5 two-word shingles in common."""
+    from colshare.llm.near_dedup import near_duplicates
+
+    rows = [(2 * i + j, " ".join([f"{c}{i}" for c in "abcde"] + ["z"] * j)) for i in range(400) for j in range(2)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).where("kept").count()
+    assert got == 400
+
+
 def test_chains_become_one_component(spark):
     from colshare.llm.components import connected_components
     from colshare.session import new_work_dir
