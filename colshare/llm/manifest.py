@@ -82,6 +82,8 @@ def _proofs(fanout: int, height: int):
 def _partitions(leaves: DataFrame, path: str, fanout: int, height: int) -> DataFrame:
     """Leaves (group, key, leaf, row) in order, dealt into aligned partitions with the sizes of their trees."""
     order = ["group", "key", "leaf"]
+    # Spark samples what it splits into ranges, so the digests are made before that.
+    leaves = materialize(leaves, f"{path}/leaves")
     ranged = leaves.repartitionByRange(shuffle_partitions(leaves.sparkSession), *order).sortWithinPartitions(*order)
     # The upper bits of the number are the task's, the others count its rows.
     ranged = materialize(ranged.withColumn("turn", F.monotonically_increasing_id()), f"{path}/ordered")
