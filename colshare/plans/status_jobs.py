@@ -127,3 +127,11 @@ def status_hourly_outcomes_stream(spark: SparkSession, folder: str) -> DataFrame
 
     root = job_dir(spark, "status_hours_stream")
     return run_hourly_outcomes(spark, _source(folder), root, f"{root}/checkpoint")
+
+
+def stalled_executions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Executions that fell silent for more than the hard time limit without finishing."""
+    from colshare.streaming.listener import run_stalled_executions
+
+    root = job_dir(spark, "stalled_executions")
+    return run_stalled_executions(spark, _source(folder), root, f"{root}/checkpoint")

@@ -4,9 +4,10 @@
 * :func:`run_stage_timing`: keep per-execution stage timings up to date.
 * :func:`run_dag_rollup`: keep a live DAG status table.
 * :func:`run_hourly_outcomes`: keep counts per hour of event time, past hours included.
+* :func:`run_stalled_executions`: alerts for executions that fell silent before they finished.
 * :func:`run_dedup`: arrival-time deduplication with state bounded by a horizon.
 
-The first four keep their results in :class:`~colshare.streaming.store.VersionedTables`. A micro-batch
+All but the last keep their results in :class:`~colshare.streaming.store.VersionedTables`. A micro-batch
 writes what it changes: the events not seen before, and the new rows of the executions, DAGs and hours
 that its events touch. Folding a batch in again changes nothing, since an event that the log holds isn't
 counted again and all else is a maximum, a minimum or a set. So a stop at any point, and even a stream
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshare.session import spread
@@ -82,6 +83,11 @@ def _result(spark: SparkSession, root: str, name: str, keys: list[str], empty: C
     return empty(spark.createDataFrame([], MESSAGE_SCHEMA)) if rows is None else rows
 
 
+def _at(micros: int | None, back_s: int = 0) -> Column:
+    """A time given in microseconds, or ``back_s`` seconds before it."""
+    return F.timestamp_micros(F.lit(None if micros is None else micros - back_s * 1_000_000).cast("long"))
+
+
 def log_events(tables: VersionedTables, ev: DataFrame) -> DataFrame:
     """Add the batch's events to the log of events. Returns those that it didn't hold before.
 
@@ -90,8 +96,9 @@ def log_events(tables: VersionedTables, ev: DataFrame) -> DataFrame:
     keys = ev.select(*S.EVENT_KEY)
     past = tables.segments_of("events")
     if past is not None:
-        span = ev.agg(F.min("event_time").alias("low"), F.max("event_time").alias("high")).first()
-        past = past.where(F.col("event_time").between(F.lit(span["low"]), F.lit(span["high"]))).select(*S.EVENT_KEY)
+        # As numbers, since Python's local times may have an hour twice.
+        low, high = ev.agg(F.unix_micros(F.min("event_time")), F.unix_micros(F.max("event_time"))).first()
+        past = past.where(F.col("event_time").between(_at(low), _at(high))).select(*S.EVENT_KEY)
         old = past.withColumnsRenamed({k: f"_{k}" for k in S.EVENT_KEY})
         keys = keys.join(old, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in S.EVENT_KEY], "left_anti")
     return tables.put("events", S.EVENT_KEY, keys.sort("event_time"))
@@ -202,6 +209,45 @@ def run_hourly_outcomes(spark: SparkSession, source: str, root: str, checkpoint:
     return _result(spark, root, "hours", HOUR, lambda none: S.hourly_outcomes(S.events(none)))
 
 
+def fold_silence(tables: VersionedTables, ev: DataFrame, patience_s: int) -> None:
+    """Raise and withdraw alerts for executions that fell silent before they finished.
+
+    The clock is the greatest event time so far. When it moves on, it leaves behind the executions whose last
+    event lies in the stretch that it has passed; these and the batch's own are judged anew, no others.
+    """
+    final = (F.col("status") == "SUCCESS") | F.coalesce(F.col("stage").isin(*S.FINAL_FAILURE_STAGES), F.lit(False))
+    facts = ev.groupBy("execution_id").agg(F.max(F.struct("event_time", final.alias("final"))).alias("end"),
+                                           F.max(F.struct("event_time", "stage")).alias("last"))
+    old = tables.read("pulses", EXECUTION, facts.select("execution_id"))
+    if old is not None:
+        facts = facts.unionByName(old).groupBy("execution_id").agg(F.max("end").alias("end"), F.max("last").alias("last"))
+    touched = tables.put("pulses", EXECUTION, facts).select("execution_id")
+    before = tables.read("clock", ["name"])
+    clock = ev.select(F.lit("events").alias("name"), F.unix_micros("event_time").alias("at"))
+    clock = (clock if before is None else clock.unionByName(before)).groupBy("name").agg(F.max("at").alias("at"))
+    now, then = tables.put("clock", ["name"], clock).first(), before and before.first()
+    now, then = now and now["at"], then and then["at"]
+    passed = F.col("last.event_time") < _at(now, patience_s)
+    if then is not None:
+        passed &= F.col("last.event_time") >= _at(then, patience_s)
+    left = tables.segments_of("pulses").where(passed).select("execution_id")
+    judged = tables.read("pulses", EXECUTION, touched.unionByName(left))
+    silent = ~F.col("end.final") & F.coalesce(F.col("last.event_time") < _at(now, patience_s), F.lit(False))
+    tables.put("alerts", EXECUTION, judged.select("execution_id", "last.stage", F.col("last.event_time").alias("last_event_at"), silent.alias("silent")))
+
+
+def run_stalled_executions(spark: SparkSession, source: str, root: str, checkpoint: str, patience_s: int = 3900,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unfinished executions without an event in the last ``patience_s`` seconds of the clock."""
+    _run(message_stream(spark, source, max_files_per_trigger), table_updates(root, lambda tables, ev: fold_silence(tables, ev, patience_s)), checkpoint)
+    tables = VersionedTables(spark, root)
+    alerts, clock = tables.read("alerts", EXECUTION), tables.read("clock", ["name"])
+    now = clock.first() if clock is not None else None
+    if now is None:
+        return spark.createDataFrame([], "execution_id string, stage string, last_event_at timestamp, silent_s double")
+    return alerts.where("silent").select("execution_id", "stage", "last_event_at", S.seconds_between(F.col("last_event_at"), _at(now["at"])).alias("silent_s"))
+
+
 DEDUP_OUT = ("msg_id bigint, execution_id string, status string, stage string, "
              "event_time timestamp, received_at timestamp")
 

@@ -39,6 +39,7 @@ JOBS = {
     "status_stage_timing_stream": status_jobs.status_stage_timing_stream,
     "status_dag_rollup_stream": status_jobs.status_dag_rollup_stream,
     "status_hourly_outcomes_stream": status_jobs.status_hourly_outcomes_stream,
+    "stalled_executions_stream": status_jobs.stalled_executions_stream,
     "intersect_sorted": intersection.intersect_sorted,
     "party_split": intersection.party_split,
     "quantile_binning_job": preparation.quantile_binning_job,

@@ -212,12 +212,27 @@ def test_a_lost_checkpoint_and_any_order_change_nothing(spark, messages):
     assert len(segments["events"]) <= 3  # merged, not one for each batch
 
 
+def test_silence_raises_and_withdraws_alerts(spark):
+    """e1 gets no further event, e2 a late one, e3 ends, and e4 fails without an end; the clock moves on with e5."""
+    rows = [msg(1, "e1", "RUNNING", "task_started", 0, 1), msg(2, "e2", "RUNNING", "task_started", 0, 2), msg(3, "e3", "RUNNING", "task_started", 0, 3),
+            msg(4, "e4", "FAILURE", "task_failed", 10, 4), msg(5, "e5", "RUNNING", "task_started", 3901, 5), msg(6, "e2", "RUNNING", "task_execution", 3900, 6),
+            msg(7, "e3", "SUCCESS", "task_completed", 1, 7), msg(8, "e5", "RUNNING", "task_execution", 3910, 8), msg(9, "e5", "RUNNING", "cluster_init", 3911, 9)]
+    want = {5: {"e1": 3901.0, "e2": 3901.0, "e3": 3901.0}, 6: {"e1": 3901.0, "e3": 3901.0}, 8: {"e1": 3910.0}, 9: {"e1": 3911.0, "e4": 3901.0}}
+    for order in (rows, rows[::-1]):
+        work = new_work_dir(spark, "test_silence")
+        for n, row in enumerate(order, 1):
+            spark.createDataFrame([row], L.MESSAGE_SCHEMA).write.parquet(f"{work}/src/{n}")
+            if n in want and (order is rows or n == 9):
+                got = L.run_stalled_executions(spark, f"{work}/src/*", f"{work}/out", f"{work}/ck", max_files_per_trigger=3)
+                assert {r["execution_id"]: r["silent_s"] for r in got.collect()} == want[n]
+
+
 def test_streams_without_valid_messages_are_empty_tables(spark):
     work = new_work_dir(spark, "test_bad_only")
     split_into_files(spark, [(1, "status_queue", T0, "no json")], f"{work}/src", 1)
-    for job in (L.run_listener, L.run_stage_timing, L.run_dag_rollup, L.run_hourly_outcomes):
+    for job in (L.run_listener, L.run_stage_timing, L.run_dag_rollup, L.run_hourly_outcomes, L.run_stalled_executions):
         got = job(spark, f"{work}/src/*", f"{work}/{job.__name__}", f"{work}/ck-{job.__name__}")
-        assert got.count() == 0 and len(got.columns) > 5
+        assert got.count() == 0 and len(got.columns) > 3
 
 
 def test_times_may_have_any_fraction(spark):
