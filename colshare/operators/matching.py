@@ -104,7 +104,7 @@ def bad_keys(df: DataFrame, party_keys: list[str]) -> DataFrame:
     (reason ``null_key``) or a full key on more than one row (``duplicate_key``).
 
     Returns (key_text, reason, rows); key_text joins the key columns as text with '|' and
-    NULL as empty text.
+    NULL as empty text. Different keys may have the same text; each keeps its own row.
     """
     text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in party_keys])
     has_null = None
@@ -117,8 +117,7 @@ def bad_keys(df: DataFrame, party_keys: list[str]) -> DataFrame:
         F.when(has_null, F.lit("null_key"))
          .when(F.col("rows") > 1, F.lit("duplicate_key")).alias("reason"),
         "rows")
-    return (flagged.where(F.col("reason").isNotNull())
-                   .groupBy("key_text", "reason").agg(F.sum("rows").alias("rows")))
+    return flagged.where(F.col("reason").isNotNull())
 
 
 def precheck(parties: dict[str, DataFrame], keys: dict[str, list[str]]) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH k AS (
-  SELECT 'party_a' AS party, CAST(id AS VARCHAR) AS key_text, id IS NULL AS has_null FROM party_a_features
-  UNION ALL SELECT 'party_b', CAST(id AS VARCHAR), id IS NULL FROM party_b_features
-  UNION ALL SELECT 'party_c', coalesce(user_key, '') || '|' || coalesce(month, ''), user_key IS NULL OR month IS NULL FROM party_c_features),
-g AS (SELECT party, coalesce(key_text, '') AS key_text, has_null, count(*) AS n FROM k GROUP BY party, key_text, has_null)
-SELECT party, key_text, CASE WHEN has_null THEN 'null_key' ELSE 'duplicate_key' END AS reason, sum(n) AS rows
-FROM g WHERE has_null OR n > 1 GROUP BY 1, 2, 3
+  SELECT 'party_a' AS party, CAST(id AS VARCHAR) AS k1, '' AS k2, '' AS mark FROM party_a_features
+  UNION ALL SELECT 'party_b', CAST(id AS VARCHAR), '', '' FROM party_b_features
+  UNION ALL SELECT 'party_c', user_key, month, '|' FROM party_c_features)
+SELECT party, coalesce(k1, '') || mark || coalesce(k2, '') AS key_text,
+  CASE WHEN k1 IS NULL OR k2 IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS reason, count(*) AS rows
+FROM k GROUP BY party, k1, k2, mark HAVING k1 IS NULL OR k2 IS NULL OR count(*) > 1

@@ -64,6 +64,12 @@ def test_composite_keys_with_other_names_and_exact_text(spark):
     assert res.outputs["c"].count() == 2
 
 
+def test_precheck_keeps_keys_of_equal_text_apart(spark):
+    df = spark.createDataFrame([("", None), (None, ""), (None, None), (None, None), ("a|b", "c"), ("a|b", "c"), ("a", "b|c"), ("a", "b|c")], "k string, m string")
+    got = sorted((r["key_text"], r["reason"], r["rows"]) for r in precheck({"p": df}, {"p": ["k", "m"]}).collect())
+    assert got == [("a|b|c", "duplicate_key", 2)] * 2 + [("|", "null_key", 1), ("|", "null_key", 1), ("|", "null_key", 2)]
+
+
 def test_precheck_reports_null_and_repeated_keys(spark):
     a = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long")
     b = spark.createDataFrame([(1,), (2,)], "id long")
