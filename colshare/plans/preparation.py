@@ -15,6 +15,7 @@ from colshare.operators.binning import bin_summary, fit_equal_width, fit_quantil
 from colshare.operators.encoding import (LabelEncoderModel, class_counts, fit_label_encoder,
                                          fit_onehot, rank_classes)
 from colshare.operators.imputation import fit_fill, mode_values
+from colshare.operators.preparation import Preparation, fit_preparation
 from colshare.operators.scaling import (StandardScalerModel, fit_minmax_scaler,
                                         fit_standard_scaler)
 from colshare.operators.woe import fit_woe
@@ -93,6 +94,21 @@ def fillna_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_matched(spark, folder, "fillna", cols, lambda df: fit_fill(df, cols, "mean"))
 
 
+def fill_mode_job_matched(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill missing member values with each column's most frequent one, at its owner."""
+    cols = ["age", "gender", "city", "education_years", "work_years", "education", "occupation"]
+    return run_matched(spark, folder, "fill_mode_matched", cols, lambda df: fit_fill(df, cols, "mode"))
+
+
+def encode_later_rows(spark: SparkSession, fit_rows: DataFrame, later: DataFrame, columns: list[str],
+                      unseen: str = "error") -> DataFrame:
+    """Save the categories of ``fit_rows``, load them and encode ``later``; a category that they lack
+    is an error, or zeros in every indicator if ``unseen`` is ``zeros``."""
+    fitted = fit_preparation(fit_rows, [("onehot", {"columns": columns})])
+    (_, model), = Preparation.load(spark, fitted.save(spark, job_dir(spark, "onehot_categories"))).steps
+    return model.transform(later, unseen)
+
+
 def quantile_binning_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate equal-frequency bins of high-cardinality member columns, summarised as
     (column, bin, lower, upper, rows)."""

@@ -70,6 +70,15 @@ def test_preparation_is_stored_as_one_model(spark):
         fit_preparation(df, [("fil", {})])
 
 
+def test_unseen_categories_fail_unless_asked_for(spark):
+    from colshare.plans.preparation import encode_later_rows
+
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "new")], "id int, t string")
+    with pytest.raises(ValueError, match="not seen"):
+        encode_later_rows(spark, rows.where("id < 3"), rows, ["t"])
+    assert sorted(map(tuple, encode_later_rows(spark, rows.where("id < 3"), rows, ["t"], "zeros").collect())) == [(1, 1.0, 0.0), (2, 0.0, 1.0), (3, 0.0, 0.0)]
+
+
 def test_drift_counts_empty_bands_and_needs_a_base(spark):
     from colshare.operators.stability import stability_index
 

@@ -73,6 +73,7 @@ JOBS = {
     "boost_stump": modeling.boost_stump,
     "preprocess_chain": preparation.preprocess_chain,
     "status_dag_timing": status_jobs.status_dag_timing,
+    "fill_mode_job_matched": preparation.fill_mode_job_matched,
     "woe_iv_job": preparation.woe_iv_job,
     "preparation_requests_job": preparation.preparation_requests_job,
     "prediction_requests_job": modeling.prediction_requests_job,
