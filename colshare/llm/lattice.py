@@ -26,7 +26,8 @@ from colshare.llm.shingles import Hasher
 BLANK = "▁"  # pieces write a blank like this
 # No piece goes on after a blank that follows another character, or across a line feed.
 UNITS = re.compile(f" *[^ \n{BLANK}]+| +|\n|{BLANK}").findall
-MEMORY_UNITS = 1_000_000
+MEMORY_UNITS = 500_000
+SEGMENT_CHARS = 300_000  # an edge table takes about 200 bytes for each character
 GATE_BITS = 22
 LONG_UNIT = 40
 
@@ -176,7 +177,11 @@ class Lattice:
             self.memory.clear()
         dealt = [UNITS(" " + t) if t else [] for t in texts]
         new = list({u for units in dealt for u in units if u not in self.memory})
-        self.memory.update(zip(new, self.segment(new) if new else []))
+        ends, at = np.cumsum([len(u) for u in new]), 0
+        while at < len(new):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SEGMENT_CHARS, "right")))
+            self.memory.update(zip(new[at:to], self.segment(new[at:to])))
+            at = to
         return [np.frombuffer(b"".join([self.memory[u] for u in units]), "<i4") for units in dealt]
 
 
@@ -185,8 +190,8 @@ def encode_pieces(docs: DataFrame, table: PieceTable, text_col: str = "text") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(table)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 100):
+                part = batch.slice(at, 100)
                 ids = lattice.encode(part["text"].to_pylist())
                 ends = np.cumsum([0] + [len(x) for x in ids]).astype("int32")
                 flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, "int32"), pa.int32())
@@ -200,6 +205,9 @@ def decode_pieces(coded: DataFrame, table: PieceTable) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = table.texts()
         for batch in batches:
-            out = [b"".join([texts[i] for i in ids])[1:] for ids in batch["ids"].to_pylist()]
-            yield pa.record_batch([batch["row"], batch["ids"], pa.array(out, pa.binary()).cast(pa.string())], ["row", "ids", "decoded"])
+            for at in range(0, len(batch), 100):
+                part = batch.slice(at, 100)
+                # One text's ids at a time become Python integers.
+                out = [b"".join([texts[i] for i in ids.values.to_numpy().tolist()])[1:] for ids in part["ids"]]
+                yield pa.record_batch([part["row"], part["ids"], pa.array(out, pa.binary()).cast(pa.string())], ["row", "ids", "decoded"])
     return coded.mapInArrow(run, f"row {coded.schema['row'].dataType.simpleString()}, ids array<int>, decoded string")
