@@ -7,13 +7,16 @@ until no source is above its cap.
 
 A source whose target is 1.3 times its size gives every document once, and a seeded choice of
 documents once more. The choice takes documents in the order of a seeded hash while their
-words fit into the fraction, and then the one document that closes the remaining gap best. The
+words fit into the fraction. Later documents, the largest that fit first, then fill what is left, so a
+source misses its target by less than its smallest document that was not chosen. The
 place where the words run out is found from sums over hash buckets, so no task sorts a whole
 source.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,39 +66,67 @@ def fill_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFra
     return leveled.withColumn("target", target).drop("_cap", "_total", "_clamped")
 
 
+def prefix_cuts(rows: DataFrame, limits: DataFrame, group: list[str]) -> DataFrame:
+    """For each group, the bound ``cut`` below which the keys of its rows lie whose sizes, in key order,
+    fit into ``limit``, and the words ``used`` by them.
+
+    ``rows`` has the group's columns, size and key; ``limits`` has them and ``limit``, above 0 and at
+    most the group's size. Only the hash bucket in which the words run out is put in order. Rows with
+    equal keys fit together or not at all.
+    """
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group])
+    names = {c: f"_{c}" for c in group}
+    bucket = F.shiftright("key", KEY_BITS - BUCKET_BITS).cast("int")
+    sums = rows.groupBy(*group, bucket.alias("bucket")).agg(F.sum("size").alias("words"))
+    run = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumn("before", F.coalesce(F.sum("words").over(run), F.lit(0)))
+    edge = sums.join(limits.withColumnsRenamed(names), same).where(
+        (F.col("limit") > F.col("before")) & (F.col("limit") <= F.col("before") + F.col("words"))) \
+        .select(*[F.col(c).alias(n) for c, n in names.items()], F.col("bucket").alias("_bucket"), "before", "limit")
+    upto = Window.partitionBy(*group).orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
+    inside = rows.join(edge, same & (bucket == F.col("_bucket"))).withColumn("_taken", F.col("before") + F.sum("size").over(upto))
+    fits = F.col("_taken") <= F.col("limit")
+    return inside.groupBy(*group).agg(
+        F.coalesce(F.max(F.when(fits, F.col("key") + 1)), F.min("key")).alias("cut"),
+        F.coalesce(F.max(F.when(fits, F.col("_taken"))), F.first("before")).alias("used"))
+
+
+def fill_gap(gap: Column, sizes: Column) -> Column:
+    """Which documents fill ``gap``: of each size in ``sizes`` (structs of size and n, largest first) as many as
+    still fit. What is left is less than the smallest document that was not taken."""
+    start = F.struct(gap.cast("double").alias("left"), F.array().cast("array<struct<size:bigint,words:bigint>>").alias("taken"))
+
+    def step(state: Column, own: Column) -> Column:
+        words = F.least(F.floor(state["left"] / own["size"]), own["n"]) * own["size"]
+        return F.when(words > 0, F.struct((state["left"] - words).alias("left"), F.concat(
+            state["taken"], F.array(F.struct(own["size"].alias("size"), words.alias("words")))).alias("taken"))).otherwise(state)
+
+    return F.aggregate(sizes, start, step, lambda state: state["taken"])
+
+
 def repetition_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, how often each document is taken: ``whole`` times, and once more if its
-    order key is below ``cut`` or equals ``fill``.
+    """Per source, how often each document is taken: ``whole`` times, and once more if its order key is
+    below ``cut``, or below the bound that ``fill`` names for documents of its size.
 
-    ``sized`` has (source, size, key), ``targets`` has (source, source_size, target).
+    ``sized`` has (source, size, key), ``targets`` has (source, source_size, target). A source has
+    fewer different sizes than the square root of twice its words, so its row stays small.
     """
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = targets.withColumn("whole", F.floor(rate + 1e-12).cast("int")) \
         .withColumn("extra", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-    bucket = F.shiftright("key", KEY_BITS - BUCKET_BITS).cast("int")
-    sums = sized.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
-    run = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.withColumn("before", F.coalesce(F.sum("words").over(run), F.lit(0)))
-    # The bucket in which the extra words run out; only its rows are put in order.
-    edge = _join_source(sums, plan.select("source", "extra"), "inner") \
-        .where((F.col("extra") > F.col("before")) & (F.col("extra") <= F.col("before") + F.col("words"))) \
-        .select("source", "bucket", "before", "extra")
-    inside = edge.withColumnsRenamed({"source": "_s", "bucket": "_b"})
-    rows = sized.join(inside, F.col("source").eqNullSafe(F.col("_s")) & (bucket == F.col("_b")), "inner")
-    upto = Window.partitionBy("source").orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
-    taken = F.col("before") + F.sum("size").over(upto)
-    fits = F.col("_taken") <= F.col("extra")
-    cuts = rows.withColumn("_taken", taken).groupBy("source").agg(
-        F.coalesce(F.max(F.when(fits, F.col("key") + 1)), F.min("key")).alias("cut"),
-        F.first(F.col("extra") - F.col("before")).alias("_left"),
-        F.max(F.when(fits, F.col("_taken") - F.col("before"))).alias("_in"))
-    cuts = cuts.select("source", "cut", (F.col("_left") - F.coalesce("_in", F.lit(0))).alias("gap"))
-    # One more document, the one whose size is closest to what is still missing.
-    later = _join_source(sized, cuts, "inner").where(
-        (F.col("key") >= F.col("cut")) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
-    fill = later.groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "key"))["key"].alias("fill"))
+    limits = plan.where("extra > 0").select("source", F.col("extra").alias("limit"))
+    cuts = _join_source(prefix_cuts(sized, limits, ["source"]), limits, "inner") \
+        .select("source", "cut", (F.col("limit") - F.col("used")).alias("gap"))
+    later = _join_source(sized, cuts, "inner").where("key >= cut AND size > 0 AND size <= gap")
+    counts = later.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"), F.first("gap").alias("gap"))
+    sizes = F.sort_array(F.collect_list(F.struct("size", "n")), asc=False)
+    chosen = counts.groupBy("source").agg(F.first("gap").alias("gap"), sizes.alias("sizes")) \
+        .select("source", F.explode(fill_gap(F.col("gap"), F.col("sizes"))).alias("own")) \
+        .select("source", "own.size", F.col("own.words").alias("limit"))
+    fill = prefix_cuts(later.select("source", "size", "key"), chosen, ["source", "size"]) \
+        .groupBy("source").agg(F.collect_list(F.struct("size", F.col("cut").alias("below"))).alias("fill"))
     plan = _join_source(_join_source(plan.drop("extra"), cuts.drop("gap"), "left"), fill, "left")
-    return plan.withColumns({"cut": F.coalesce("cut", F.lit(0)), "fill": F.coalesce("fill", F.lit(-1))})
+    return plan.withColumns({"cut": F.coalesce("cut", F.lit(0)), "fill": F.coalesce("fill", F.array())})
 
 
 def _join_source(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -121,25 +152,28 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float, max_epoc
     return sized, materialize(repetition_plan(sized, targets), work + "/plan")
 
 
-def repeats(key: Column) -> Column:
+def repeats(key: Column, size: Column) -> Column:
     """How often the mix takes a row that is joined with its source's plan."""
-    return F.col("whole") + F.when((key < F.col("cut")) | (key == F.col("fill")), 1).otherwise(0)
+    fills = F.exists("fill", lambda f: (f["size"] == size) & (key < f["below"]))
+    return F.col("whole") + F.when((key < F.col("cut")) | fills, 1).otherwise(0)
 
 
 def mix_counts(docs: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float,
                seed: int = 0, **columns: str) -> DataFrame:
-    """Per document: doc_id, size, source_size, target of its source, and the words taken."""
+    """Per document: doc_id, size, source_size, target of its source, and the words taken. Equal rows are
+    taken equally often; an empty table gives no rows."""
     sized, plan = plan_mix(docs, weights, share, max_epochs, seed, **columns)
     return _join_source(sized, plan, "inner").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * repeats(F.col("key"))).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * repeats(F.col("key"), F.col("size"))).alias("taken"))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float,
                   seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
                   source_col: str = "source") -> DataFrame:
-    """The mixed corpus itself: every document as often as the mix takes it, all columns kept."""
+    """The mixed corpus itself: every document as often as the mix takes it, all columns kept. Equal
+    rows are taken equally often; an empty table gives no rows."""
     _, plan = plan_mix(docs, weights, share, max_epochs, seed, id_col, text_col, source_col)
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"),
-                       order_key(seed, id_col, text_col).alias("key"))
-    taken = _join_source(rows, plan, "inner").withColumn("n", repeats(F.col("key"))).where("n > 0")
+                       order_key(seed, id_col, text_col).alias("key"), count_words(F.col(text_col)).alias("size"))
+    taken = _join_source(rows, plan, "inner").withColumn("n", repeats(F.col("key"), F.col("size"))).where("n > 0")
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("n")))).select("row.*")
