@@ -4,7 +4,8 @@ Each document gets plain signals and a base rule. Documents that just pass the r
 to judge alone, so the failures are also counted by host. A host's failure rate is shrunk
 towards the rate of all hosts by a beta prior whose strength is estimated from the hosts
 themselves: a host with two documents says little, one with thousands speaks for itself.
-On hosts whose shrunk rate is above the limit, documents must also pass the strict rule.
+On hosts whose shrunk rate is above that of all documents, a document with signs of junk gets no
+benefit of the doubt: it must also pass the strict rule.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def host_rates(judged: DataFrame, host_col: str = "host", failed_col: str = "fai
 
     The prior's mean is the rate of all documents; its strength follows from how much the hosts'
     rates spread beyond what chance gives (method of moments), from 1 to 10,000 documents' worth.
-    NULL is a host of its own.
+    NULL is a host of its own. ``overall`` is the rate of all documents.
     """
     hosts = judged.groupBy(host_col).agg(F.count(F.lit(1)).alias("docs"),
                                          F.sum(F.col(failed_col).cast("long")).alias("failures"))
@@ -98,7 +99,7 @@ def host_rates(judged: DataFrame, host_col: str = "host", failed_col: str = "fai
         F.sum(F.col("failures") * F.col("failures") / F.col("docs")), F.count(F.lit(1))).first()
     mean, strength = beta_prior(docs or 0, failures or 0, squares or 0.0, n)
     rate = (F.col("failures") + F.lit(mean * strength)) / (F.col("docs") + F.lit(strength))
-    return hosts.withColumn("rate", rate)
+    return hosts.withColumns({"rate": rate, "overall": F.lit(mean)})
 
 
 def beta_prior(docs: int, failures: int, squares: float, hosts: int) -> tuple[float, float]:
@@ -116,15 +117,18 @@ def beta_prior(docs: int, failures: int, squares: float, hosts: int) -> tuple[fl
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-          max_host_rate: float = 0.5, work_dir: str | None = None) -> DataFrame:
+          max_host_ratio: float = 1.0, work_dir: str | None = None) -> DataFrame:
     """Signals and verdict for every row of ``docs``: base_failed, the host's shrunk failure
-    ``host_rate``, and ``kept``. Empty texts fail the base rule; an empty table gives no rows."""
+    ``host_rate``, and ``kept``. Hosts with more than ``max_host_ratio`` times the failures of all
+    documents must pass the strict rule too. Empty texts fail the base rule; repeated rows count as
+    documents of their own; an empty table gives no rows."""
     work = work_dir or new_work_dir(docs.sparkSession, "host-rules")
     signals = materialize(document_signals(docs, text_col, {id_col: "doc_id", host_col: "host"})
                           .withColumn("base_failed", base_failed()), work + "/signals")
-    rates = host_rates(signals, failed_col="base_failed").select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"))
+    rates = host_rates(signals, failed_col="base_failed").select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"),
+        (F.col("rate") > F.col("overall") * max_host_ratio + 1e-12).alias("bad_host"))
     rates = materialize(rates, work + "/hosts")
     joined = signals.join(rates, F.col("host").eqNullSafe(F.col("_host")), "left")
-    kept = ~F.col("base_failed") & ~((F.col("host_rate") > max_host_rate) & strict_failed())
+    kept = ~F.col("base_failed") & ~(F.col("bad_host") & strict_failed())
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", kept.alias("kept"), "host_rate")
