@@ -1,7 +1,8 @@
 """Order MinHash: text fingerprints that are sensitive to edit distance.
 
-A text's k-mers are its runs of three words, numbered by occurrence, so that a repeated run
-counts as often as it stands there. Hashing the numbered k-mers deals them into buckets; the
+A text's k-mers are its runs of three tokens, numbered by occurrence, so that a repeated run
+counts as often as it stands there. Tokens are words; of words of over 16 characters, such as texts
+written without blanks, and of texts of fewer than 200, they are the single characters. Hashing the numbered k-mers deals them into buckets; the
 two with the smallest hashes of each bucket, put back in text order, form a tuple, and the
 tuples' hashes form the fingerprint. Texts with the same k-mers in another order, or with other
 repetitions, get other tuples, which a plain MinHash cannot tell.
@@ -18,6 +19,8 @@ from colshare.llm.columns import let, text_or_empty, words
 from colshare.session import shuffle_partitions
 
 KMER_WORDS = 3
+SHORT_TEXT, LONG_WORD = 200, 16
+VISIBLE = r"[^\x20\x09-\x0D]"
 TUPLE = 2
 BUCKET_BITS = 5
 PLACE_BITS = 27
@@ -25,9 +28,17 @@ DIGITS = 4
 EMPTY = "-" * DIGITS
 
 
+def tokens(text: Column) -> Column:
+    """Words in order, or single characters where words are long or the text is short."""
+    unit = f"(?<!{VISIBLE}){VISIBLE}{{1,{LONG_WORD}}}+(?!{VISIBLE})|{VISIBLE}"
+    every = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.when(F.length(text) < SHORT_TEXT, every(VISIBLE)) \
+        .when(text.rlike(f"(?<!{VISIBLE}){VISIBLE}{{{LONG_WORD + 1}}}"), every(unit)).otherwise(words(text))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint as text: for each of 32 buckets four hex digits, or ``----`` if no k-mer
-    fell into it. A text of fewer than three words is one k-mer; one without words has none.
+    fell into it. A text of fewer than three tokens is one k-mer; one without any has none.
     Equal texts have equal fingerprints."""
     place = (1 << PLACE_BITS) - 1
     upper = lambda h: h.bitwiseAND(F.lit(~place))
@@ -69,7 +80,7 @@ def fingerprint(text: Column) -> Column:
 
         return let(least, sketch)
 
-    return let(let(words(text), kmers), tuples)
+    return let(let(text_or_empty(text), lambda t: let(tokens(t), kmers)), tuples)
 
 
 def likeness(a: Column, b: Column) -> Column:
