@@ -107,28 +107,39 @@ def update_index(docs: DataFrame, path: str, index: DataFrame | None = None, rem
                  text_col: str = "text") -> DataFrame:
     """Add documents to ``index`` (None: a new one), or remove them, and write the result to ``path``.
 
-    Remove only documents that were added before. Each row counts as a document. The number of
-    shards is set when the index is new, for about 250,000 lines each.
+    Remove only documents that were added before. Each row counts as a document. A shard holds about
+    250,000 lines; when shards have grown to twice that, the exact tables are dealt into more.
     """
     spark = docs.sparkSession
     changes = document_lines(docs, text_col).groupBy("line").agg((F.count(F.lit(1)) * (-1 if remove else 1)).alias("change"))
     changes = materialize(changes, new_work_dir(spark, "line-changes"))
     known = index.select("shards").first() if index is not None else None
-    shards = known["shards"] if known else max(1, -(-changes.count() // SHARD_LINES))
-    index = index if known else spark.createDataFrame([], INDEX)
+    held = index.agg(F.sum(F.length("keys") / 8)).first()[0] if known else 0
+    lines, shards = int(held) + changes.count(), known["shards"] if known else 0
+    if not known:
+        index, shards = spark.createDataFrame([], INDEX), max(1, -(-lines // SHARD_LINES))
+    elif lines > 2 * SHARD_LINES * shards:
+        whole = changes.unionByName(counted_lines(index, 1).withColumnRenamed("n", "change"))
+        changes = whole.groupBy("line").agg(F.sum("change").alias("change"))
+        index, shards = spark.createDataFrame([], INDEX), -(-lines // SHARD_LINES)
     changes = changes.withColumns({"shard": F.pmod(F.shiftright("line", 20), F.lit(shards)).cast("long"), "shards": F.lit(shards).cast("long")})
     merged = changes.groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(_update, INDEX)
     return materialize(merged, path)
 
 
-def shared_lines(index: DataFrame, min_docs: int) -> DataFrame:
-    """The lines that at least ``min_docs`` documents of the index hold."""
+def counted_lines(index: DataFrame, min_docs: int) -> DataFrame:
+    """(line, n) for the lines that at least ``min_docs`` documents of the index hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist()):
-                often = np.frombuffer(keys, "<i8")[np.frombuffer(counts, "<i8") >= min_docs]
-                yield pa.record_batch([pa.array(often)], ["line"])
-    return index.select("keys", "counts").mapInArrow(run, "line long")
+                lines, n = np.frombuffer(keys, "<i8"), np.frombuffer(counts, "<i8")
+                yield pa.record_batch([pa.array(lines[n >= min_docs]), pa.array(n[n >= min_docs])], ["line", "n"])
+    return index.select("keys", "counts").mapInArrow(run, "line long, n long")
+
+
+def shared_lines(index: DataFrame, min_docs: int) -> DataFrame:
+    """The lines that at least ``min_docs`` documents of the index hold."""
+    return counted_lines(index, min_docs).select("line")
 
 
 def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

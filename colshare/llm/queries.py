@@ -66,9 +66,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that ten documents or more hold."""
+    """Each document without the lines that ten documents or more hold. The documents enter the index in two
+    batches, so the filters tell which lines of the second one are new."""
     docs = documents(spark, folder).select("doc_id", "text")
-    index = line_dedup.update_index(docs, new_work_dir(spark, "line-index"))
+    index, half = None, F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    for turn in range(2):
+        index = line_dedup.update_index(docs.where(half == turn), new_work_dir(spark, "line-index"), index)
     return line_dedup.drop_shared_lines(docs, index, min_docs=10).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
 

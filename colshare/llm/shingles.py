@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 22
+# Longer stretches get a cryptographic hash: sums of powers modulo 2^64 are equal for some pairs of
+# different stretches of about a thousand bytes, whatever the factor.
+SUM_BYTES = 64
 _STEP = 0x9E3779B97F4A7C15  # odd, so that powers have inverses modulo 2^64
 
 
@@ -73,7 +77,11 @@ class Hasher:
         self._grow(len(low) + 1)
         run = np.zeros(len(low) + 1, "uint64")
         np.cumsum((low + np.uint64(1)) * self.powers[: len(low)], out=run[1:])
-        return mix((run[stops] - run[starts]) * self.inverse[starts] + np.uint64(1))
+        hashes = mix((run[stops] - run[starts]) * self.inverse[starts] + np.uint64(1))
+        long = np.flatnonzero(stops - starts > SUM_BYTES)
+        hashes[long] = np.array([int.from_bytes(blake2b(low[a:b].tobytes(), digest_size=8).digest(), "little")
+                                 for a, b in zip(starts[long].tolist(), stops[long].tolist())], "uint64")
+        return hashes
 
 
 def shingle_sets(text: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -130,6 +130,26 @@ def test_mix_repeats_documents(docs):
     assert sum(len(words(r["text"])) for r in mixed.collect()) == taken
 
 
+def test_sources_miss_their_targets_by_less_than_a_document_left(spark):
+    from colshare.llm.mixing import mix_counts
+
+    sizes = {"a": [500] + [1] * 500, "b": [900, 40, 40, 7, 7, 7, 3], None: [250, 30, 20, 10], "d": [0, 0]}
+    rows = [(i, " ".join(["w"] * n), s) for i, (s, n) in enumerate((s, n) for s, own in sizes.items() for n in own)]
+    for seed in range(4):
+        got = mix_counts(spark.createDataFrame(rows, "doc_id long, text string, source string"), (3.0, 1.0, 2.0), 1.3, 2.0, seed=seed).collect()
+        assert len(got) == len(rows)
+        for source in sizes:
+            own = [r for r in got if _source(rows, r) == source]
+            whole = int(own[0]["target"] / own[0]["source_size"] + 1e-12) if own[0]["source_size"] else 0
+            left = [r["size"] for r in own if r["size"] and r["taken"] == whole * r["size"]]
+            missing = own[0]["target"] - sum(r["taken"] for r in own)
+            assert -1e-6 <= missing < min(left, default=1), (seed, source)
+
+
+def _source(rows, result):
+    return rows[result["doc_id"]][2]
+
+
 def test_license_places(docs):
     from colshare.llm.licenses import scan_licenses
 
@@ -179,6 +199,18 @@ def test_fingerprints_see_order_and_repetition(spark):
     assert near(0, 4) > 0.6 > near(0, 3) and near(0, 2) < 1
 
 
+def test_texts_without_blanks_and_short_texts_have_likeness(spark):
+    from pyspark.sql import functions as F
+
+    from colshare.llm.order_minhash import fingerprint, likeness
+
+    signs = [chr(0x4E00 + i * 37 % 5000) for i in range(900)]
+    pairs = [("".join(signs[:800]), "".join(signs[:600] + signs[700:])), (BASE, BASE[:50] + "something"), ("".join(signs[:400]), "".join(signs[400:]))]
+    near = [r["n"] for r in spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").orderBy("i").select(
+        likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("n")).collect()]
+    assert near[0] > 0.3 and near[1] > 0.3 and near[2] < 0.1
+
+
 def test_edited_texts_follow_the_ids(docs):
     import hashlib
 
@@ -218,6 +250,27 @@ def test_line_index_forgets_documents(spark, docs):
     assert sorted(map(str, shared_lines(again, 1).collect())) == sorted(map(str, shared_lines(index, 1).collect()))
 
 
+def test_lines_follow_plain_counts_over_batches_and_shards(spark, monkeypatch):
+    """Made-up lines, two of which differ only in a pattern that sums of powers can't tell apart."""
+    from colshare.llm import line_dedup
+    from colshare.session import new_work_dir
+
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 20)
+    pattern = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    twins = [pattern, pattern.translate(str.maketrans("ab", "ba"))]
+    rng = np.random.default_rng(4)
+    rows = [(i, "\n".join([f" Line {k} " for k in rng.integers(0, 90, 6)] + [twins[i % 2]] * (i < 8) + ["", "x" * 80])) for i in range(60)]
+    key = lambda line: lower(line.strip(BLANKS))
+    count = Counter(k for _, text in rows for k in {key(x) for x in text.split("\n")})
+    docs, index = spark.createDataFrame(rows, "doc_id long, text string"), None
+    for part in ("doc_id < 3", "doc_id >= 3 AND doc_id < 20", "doc_id >= 20"):
+        index = line_dedup.update_index(docs.where(part), new_work_dir(spark, "lines"), index)
+    assert index.count() > 2
+    got = {r["row"]["doc_id"]: r["kept"] for r in line_dedup.drop_shared_lines(docs, index, 5).collect()}
+    assert got == {i: "\n".join(x for x in text.split("\n") if not key(x) or count[key(x)] < 5) for i, text in rows}
+    assert all(twins[i % 2] in got[i] for i in range(8))
+
+
 def test_one_of_many_copies_keeps_its_lines(spark):
     from corpus_pipeline import without_shared_lines
 
@@ -247,6 +300,19 @@ def test_host_rates_are_shrunk(spark):
     assert 0.8 < rates["big"] < 0.9 and rates["small"] < rates["big"]
 
 
+def test_junk_is_dropped_from_bad_hosts_only(spark):
+    """Made-up texts: one with many symbols on each of two hosts, of which one has mostly failures."""
+    from colshare.llm.host_rules import judge
+
+    junk = BASE + " #### ####"
+    rows = [(i, "too short" if i < 15 else BASE, "bad") for i in range(20)] + [(20, junk, "bad")]
+    rows += [(100 + i, BASE, "good") for i in range(20)] + [(120, junk, "good"), (121, None, None)]
+    got = {r["doc_id"]: r["kept"] for r in judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {i for i, kept in got.items() if not kept} == {*range(15), 20, 121}
+    alone = judge(spark.createDataFrame([r for r in rows if r[2] == "bad"], "doc_id long, text string, source string"))
+    assert alone.where("doc_id = 20").first()["kept"]  # no worse than all documents
+
+
 def test_code_words_are_optimal_and_decode():
     from colshare.llm.huffman import STRETCH, Code, code_lengths
 
@@ -303,6 +369,21 @@ def test_pieces_are_those_of_the_library(spark):
         assert ids.tolist() == library.encode(text)
 
 
+def test_long_texts_are_encoded_in_parts(spark):
+    """A made-up text of a million new words' characters, one long word and repeated rows."""
+    from colshare.llm.lattice import Lattice, PieceTable, decode_pieces, encode_pieces
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    table = PieceTable.from_model(path)
+    text = " ".join(f"{i * 7919:x}" for i in range(150_000)) + " " + "xyzzy" * 2000
+    rows = decode_pieces(encode_pieces(spark.createDataFrame([(1, text), (1, text), (2, None)], "doc_id long, text string"), table), table).collect()
+    assert sorted(r["decoded"] == (r["row"]["text"] or "") for r in rows) == [True] * 3
+    short = text[:400]
+    assert Lattice(table).encode([short])[0][:100].tolist() == next(r["ids"] for r in rows if r["row"]["text"])[:100]
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert decode_pieces(encode_pieces(none, table), table).isEmpty()
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     """Made-up words; "grumble" and "snark" stand for toxic ones."""
     from colshare.llm.toxicity import score_documents, train
