@@ -108,8 +108,8 @@ def _markers(sample: DataFrame) -> np.ndarray:
     return marked
 
 
-def _examples(marked: np.ndarray):
-    """Chains to learn from: those with marked tokens of toxic documents, and one other of each."""
+def _examples(marked: np.ndarray, most: int):
+    """Chains to learn from: up to ``most`` with marked tokens of each toxic document, and one other of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(LETTERS)
         for rows, data, ends in chunks(batches):
@@ -122,11 +122,10 @@ def _examples(marked: np.ndarray):
             owner = np.zeros(len(chains), "int64")
             owner[at // CHAIN] = text
             found = np.flatnonzero(states.any(1))
-            # Up to eight marked chains of a document are enough to learn from.
             rank = np.arange(len(found)) - np.searchsorted(owner[found], owner[found])
             plain = np.flatnonzero(~states.any(1))
             plain = plain[np.unique(owner[plain], return_index=True)[1]]
-            keep = np.concatenate([found[rank < 8], plain])
+            keep = np.concatenate([found[rank < most], plain])
             yield pa.record_batch([pa.array([c.tobytes() for c in chains[keep]], pa.binary()),
                                    pa.array([s.tobytes() for s in states[keep]], pa.binary())], ["chain", "states"])
     return run
@@ -167,10 +166,10 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text_col: str = "text
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000, id_col: str = "doc_id", text_col: str = "text",
-          work_dir: str | None = None) -> ToxicityModel:
+          max_chains: int = 8, work_dir: str | None = None) -> ToxicityModel:
     """Fit a model on up to ``max_rows`` toxic and as many other documents.
 
-    ``labels`` has (doc_id, toxic); rows with a NULL in either are left out. The sample follows a hash
+    Of a document, the field learns from up to ``max_chains`` stretches with toxic words and one other. ``labels`` has (doc_id, toxic); rows with a NULL in either are left out. The sample follows a hash
     of the ids, so it is the same in each run. Without documents of both classes, every text gets
     the share of toxic labels as its score.
     """
@@ -191,7 +190,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000, id_col: str
         share = min(max(share, 1e-6), 1 - 1e-6)
         return ToxicityModel(field, np.array([np.log(share / (1 - share)), 0, 0]))
     marked = _markers(sample)
-    rows = sample.mapInArrow(_examples(marked), "chain binary, states binary").orderBy(F.xxhash64("chain"), "chain").toPandas()
+    rows = sample.mapInArrow(_examples(marked, max_chains), "chain binary, states binary").orderBy(F.xxhash64("chain"), "chain").toPandas()
     if len(rows):
         chains = np.frombuffer(b"".join(rows["chain"]), "int32").reshape(-1, CHAIN, 1 + len(BEGINNINGS))
         field.fit(chains, np.frombuffer(b"".join(rows["states"]), "uint8").reshape(-1, CHAIN).astype("int64"))
