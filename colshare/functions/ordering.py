@@ -102,7 +102,7 @@ def running_aggregate(df: DataFrame, order_cols: Sequence[str], value_cols: Sequ
         F.col("_pid").alias("_o_pid"),
         *[F.col(g).alias(f"_o_g{i}") for i, g in enumerate(group_cols)],
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_o_pos"),
-        *[(F.sum(f"_t_{v}") if how == "sum" else F.max(f"_t_{v}")).over(w).alias(f"_o_{v}")
+        *[(F.sum(f"_t_{v}") if how == "sum" else F.max(f"_t_{v}")).over(w).alias(f"_ov_{v}")
           for v in value_cols])
     bound = (shuffle_partitions(spark) + max_groups) if max_groups is not None \
         else offsets.count()
@@ -115,9 +115,9 @@ def running_aggregate(df: DataFrame, order_cols: Sequence[str], value_cols: Sequ
     outs.append((F.col("_lpos") + F.col("_o_pos")).alias("position"))
     for v in value_cols:
         if how == "sum":
-            val = F.col(f"_l_{v}") + F.coalesce(F.col(f"_o_{v}"), F.lit(0.0))
+            val = F.col(f"_l_{v}") + F.coalesce(F.col(f"_ov_{v}"), F.lit(0.0))
         else:
-            val = F.greatest(F.col(f"_l_{v}"), F.col(f"_o_{v}"))
+            val = F.greatest(F.col(f"_l_{v}"), F.col(f"_ov_{v}"))
         outs.append(val.alias(f"cum_{v}"))
     return joined.select(*outs)
 

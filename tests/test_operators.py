@@ -230,6 +230,17 @@ def test_running_aggregate_matches_cumsum(spark):
     assert (merged["cum_v"] == merged["cum"]).all() and (merged["position"] == merged["pos"]).all()
 
 
+def test_running_aggregate_takes_any_column_name(spark):
+    df = spark.createDataFrame([(i, "ab"[i % 2], 1.0, 2.0, 3.0) for i in range(20)],
+                               "o long, g string, pos double, pid double, g0 double")
+    for how, want in (("sum", lambda n: (n, 2 * n, 3 * n)), ("max", lambda n: (1, 2, 3))):
+        rows = running_aggregate(df, ["o"], ["pos", "pid", "g0"], ["g"], how).collect()
+        assert len(rows) == 20
+        for r in rows:
+            assert r["position"] == r["o"] // 2
+            assert (r["cum_pos"], r["cum_pid"], r["cum_g0"]) == want(r["position"] + 1)
+
+
 def test_pearson_constant_column_is_null(spark):
     df = spark.createDataFrame([(1.0, 7.0), (2.0, 7.0)], "x double, c double")
     r = {(x["col_a"], x["col_b"]): x["r"] for x in pearson_matrix(df, ["x", "c"]).collect()}
