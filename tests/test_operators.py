@@ -6,13 +6,15 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from colshare.functions.ordering import running_aggregate
+from colshare.functions.ordering import cumulative, running_aggregate
 from colshare.functions.quantiles import exact_quantiles, long_values, ranked_quantiles
+from colshare.operators import evaluation
 from colshare.operators.assemble import assemble, unique_rows
 from colshare.operators.binning import fit_equal_width, fit_quantile
 from colshare.operators.encoding import fit_label_encoder, fit_onehot
@@ -265,6 +267,16 @@ def test_vif_against_least_squares(spark):
     assert all(math.isinf(r["vif"]) for r in vif(spark.createDataFrame(dup)).collect())
 
 
+def test_binary_eval_of_many_distinct_scores(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    df = spark.createDataFrame(pd.DataFrame({"label": rng.integers(0, 2, 2000),
+                                             "probability": rng.random(2000).round(3)}))
+    small = binary_eval(df).first()
+    monkeypatch.setattr(evaluation, "cumulative", partial(cumulative, single_task_rows=10))
+    large = binary_eval(df).first()
+    assert large.asDict() == pytest.approx(small.asDict(), rel=1e-12)
+
+
 def test_binary_eval_with_ties(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8), (0, 0.6), (1, 0.5),
                                 (None, 0.3), (1, float("nan"))], "label long, probability double")
