@@ -12,6 +12,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from colshare.plans import status_jobs
 from colshare.session import new_work_dir
 from colshare.streaming import listener as L
 from colshare.streaming import status as S
@@ -118,6 +119,14 @@ def test_stage_timing_uses_last_attempt(messages):
     assert "e3" not in t
 
 
+@pytest.mark.parametrize("job", ["status_stage_timing", "status_retry_outcomes", "status_task_type_timing",
+                                 "status_worker_load", "status_dag_timing"])
+def test_messages_are_parsed_once(spark, messages, tmp_path, job):
+    messages.write.parquet(f"{tmp_path}/status_messages.parquet")
+    got = getattr(status_jobs, job)(spark, str(tmp_path))
+    assert got.count() and not [f for f in got.inputFiles() if "status_messages" in f]
+
+
 def test_dag_rollup(messages):
     r = {x["task_id"]: x for x in S.dag_rollup(S.execution_state(S.events(messages))).collect()}
     assert set(r) == {"dag-1", "dag-2"} and r["dag-2"]["dag_status"] == "RUNNING"
