@@ -8,7 +8,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 # Longer stretches get a cryptographic hash: sums of powers modulo 2^64 are equal for some pairs of
 # different stretches of about a thousand bytes, whatever the factor.
 SUM_BYTES = 64
@@ -35,7 +35,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Parts of the batches with about 4 MB of text each: (rows, all bytes, ends of the texts).
+    """Parts of the batches with about 1 MB of text each: (rows, all bytes, ends of the texts).
     A longer text is a part of its own; NULL is an empty text."""
     for batch in batches:
         column = batch[text].cast(pa.large_string())

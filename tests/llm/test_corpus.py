@@ -384,6 +384,25 @@ def test_long_texts_are_encoded_in_parts(spark):
     assert decode_pieces(encode_pieces(none, table), table).isEmpty()
 
 
+def test_scoring_many_texts_takes_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from colshare.llm import toxicity
+
+    texts = [" ".join(f"w{chr(97 + (i + k) % 26)}" for k in range(1000)) for i in range(1500)]  # 4.5 MB, made up
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["row", "text"])
+    score = toxicity._score(toxicity.ToxicityModel(toxicity.ChainField.new(), np.zeros(3)))
+    tracemalloc.start()
+    try:
+        assert sum(len(part) for part in score(iter([batch]))) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 250e6
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     """Made-up words; "grumble" and "snark" stand for toxic ones."""
     from colshare.llm.toxicity import score_documents, train
