@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import numpy as np
 import pytest
 
+from colshare.functions.ordering import cumulative
+from colshare.functions.quantiles import exact_quantiles
+from colshare.operators import evaluation, statistics
 from colshare.operators.boosting import from_node_rows
 from colshare.operators.linear import LinearModel
 from colshare.plans import modeling, preparation, profiling
@@ -75,6 +79,13 @@ def test_workflow_hands_on_its_steps(spark, sf001):
     assert row["auc"] >= 0.85 and row["accuracy"] >= 0.7
 
 
+def test_workflow_on_more_distinct_values_than_one_task_holds(spark, sf001, monkeypatch):
+    small = modeling.workflow_end_to_end(spark, sf001).first()
+    monkeypatch.setattr(statistics, "exact_quantiles", partial(exact_quantiles, max_buffered_distinct=10))
+    monkeypatch.setattr(evaluation, "cumulative", partial(cumulative, single_task_rows=10))
+    assert modeling.workflow_end_to_end(spark, sf001).first().asDict() == pytest.approx(small.asDict(), rel=1e-9)
+
+
 def test_approximate_profiles_and_bins_stay_within_their_errors(spark, sf001):
     tables = {t: spark.read.parquet(f"{sf001}/{t}_features.parquet").toPandas() for t in ("party_a", "party_b", "party_c")}
     for r in profiling.table_statistics_approx(spark, sf001).collect():
