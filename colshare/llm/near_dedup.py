@@ -7,9 +7,11 @@ similarity of a candidate pair. Pairs that can reach the limit by that estimate
 whole texts. Two sets with 80 % in common share no band once in three million cases.
 
 Documents with equal sets are one node from the start. For a few rounds, each band's bucket has a
-hub, and every node is confirmed against the hub that it is most like. Then only nodes outside a
-bucket's largest group are still compared with those of its other groups. So a group of many copies
-costs few comparisons for each member, and no link between different groups is missed.
+hub, and every node is confirmed against the hub that it is most like. What is left are mostly texts
+just under the limit to many others. Their signatures can't tell them from links, but their rarest
+shingles can: linked sets have so much in common that one of these is shared (see :func:`rare_keys`).
+So only nodes of different groups with such a shingle in common are still compared. Most members of
+a group of near copies then meet few others; those close to the limit may still meet many.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ CHANCE = 2.0 ** -KEPT_BITS
 # Four standard errors of the estimate at a similarity of 0.8.
 SLACK = 0.14
 HUB_ROUNDS = 2
+# Sets are sorted by size into classes that are this much apart.
+SIZE_STEP = 1.05
 PAIR = ["a", "b", "root_a", "root_b"]
 
 
@@ -115,6 +119,41 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _list_shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for rows, data, ends in chunks(batches):
+            text, _, _, words = hasher.words(data, ends)
+            text, sets = shingle_sets(text, words, size)
+            yield pa.record_batch([rows["node"].take(pa.array(text)), pa.array(sets.view("int64"))], ["node", "shingle"])
+    return run
+
+
+def rare_keys(held: DataFrame, percent: int) -> DataFrame:
+    """Keys of sets, given as rows of (node, shingle), such that linked sets have one in common.
+
+    Let all sets list their shingles from the rarest to the most frequent. If two sets of n and m
+    shingles are linked, they share at least percent * (n + m) / (100 + percent), and no more than are left
+    in either list from the first shared one on. So a shingle with ``left`` ones from there on can be
+    the first one shared only with sets of at most ``most`` = left * (100 + percent) / percent - n shingles.
+    Keys are such a shingle and the size classes of both sets, ``own`` and ``other``. Shingles of one
+    set only are no keys.
+    """
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(F.greatest(n, F.lit(1))) / F.log(F.lit(SIZE_STEP))).cast("int")
+
+    n = F.col("n")
+    listed = held.join(held.groupBy("shingle").count(), "shingle").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("listed"))
+    each = listed.select("node", F.size("listed").cast("long").alias("n"), F.posexplode("listed").alias("at", "item")).where("item.count > 1")
+    least = F.floor(n * percent / 100)
+    most = F.least(F.ceil(n * 100 / percent), F.floor((n - F.col("at")) * (100 + percent) / percent) - n)
+    reach = each.withColumn("most", most).where(F.col("most") >= least).withColumn("own", size_class(n))
+    keyed = reach.withColumn("other", F.explode(F.sequence(size_class(least), size_class(F.col("most")))))
+    key = F.xxhash64("item.shingle", F.least("own", "other"), F.greatest("own", "other"))
+    return keyed.select("node", key.alias("key"), "at", "n", "most", "own", "other")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text", work_dir: str | None = None) -> DataFrame:
     """Rows of (doc_id, text_key, n_shingles, component_id, kept), one per row of ``docs``.
@@ -133,9 +172,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     nodes = materialize(signed.where("node IS NOT NULL").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least"),
         F.min("bits").alias("bits"), F.min("bands").alias("bands")), work + "/nodes")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    full = banded.groupBy("band").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("band")
-    shared = materialize(banded.join(full, "band").join(nodes.select("node", "bits"), "node"), work + "/shared")
+    banded = nodes.select("node", F.explode("bands").alias("key"))
+    full = banded.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("key")
+    shared = materialize(banded.join(full, "key").join(nodes.select("node", "bits"), "node"), work + "/shared")
     near, limit = estimate(F.col("a.bits"), F.col("b.bits")), percent / 100 - SLACK
     pair = [F.col("a.node"), F.col("b.node"), F.col("a.root"), F.col("b.root")]
 
@@ -150,22 +189,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         links = materialize(read.mapInArrow(_confirm(shingle_words, percent), "a binary, b binary"), f"{work}/links-{name}")
         return connected_components(links, f"{work}/components-{name}")
 
-    # Members of the buckets in which not all nodes are connected yet, each with the root of its component.
-    rest, moves = shared.withColumn("root", F.col("node")), []
+    moves = []
+
+    def apart(rows: DataFrame, name: str) -> DataFrame:
+        """Members of the keys whose nodes are not all connected yet."""
+        split = rows.groupBy("key").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("key")
+        return materialize(rows.join(split, "key"), f"{work}/apart-{name}")
+
+    def meet_hubs(rest: DataFrame, name: str, *rank: Column | str) -> DataFrame:
+        """Confirm each node against the likest of its keys' hubs, which are the lowest by ``rank``."""
+        hubs = rest.groupBy("key").agg(F.min(F.struct(*rank, "node", "root", "bits")).alias("hub")) \
+            .select("key", "hub.node", "hub.root", "hub.bits")
+        pairs = rest.alias("b").join(hubs.alias("a"), "key").where((F.col("a.root") != F.col("b.root")) & (near >= limit))
+        best = pairs.select(near.alias("near"), *pair).toDF("near", *PAIR).groupBy("b").agg(F.max(F.struct("near", *PAIR)).alias("best"))
+        moves.append(merged(best.select("best.*").select(*PAIR), name))
+        return apart(follow(rest, moves[-1], "root"), name)
+
+    rest = shared.withColumn("root", F.col("node"))
     for turn in range(HUB_ROUNDS):
         # Ranks are dealt anew in each round. Buckets with the same nodes have the same hub.
-        hubs = rest.groupBy("band").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node", "root", "bits")).alias("hub")) \
-            .select("band", "hub.node", "hub.root", "hub.bits")
-        pairs = rest.alias("b").join(hubs.alias("a"), "band").where((F.col("a.root") != F.col("b.root")) & (near >= limit))
-        best = pairs.select(near.alias("near"), *pair).toDF("near", *PAIR).groupBy("b").agg(F.max(F.struct("near", *PAIR)).alias("best"))
-        moves.append(merged(best.select("best.*").select(*PAIR), str(turn)))
-        placed = follow(rest, moves[-1], "root")
-        split = placed.groupBy("band").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("band")
-        rest = materialize(placed.join(split, "band"), f"{work}/apart-{turn}")
-    largest = rest.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    outside = rest.join(largest, "band").where("root != main")
-    across = outside.alias("a").join(rest.alias("b"), "band").where(
-        (F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("main")) | (F.col("a.root") < F.col("b.root"))) & (near >= limit))
+        rest = meet_hubs(rest, f"bands-{turn}", F.xxhash64(F.lit(turn), "node").alias("rank"))
+    left = materialize(rest.select("node", "root").distinct(), f"{work}/left")
+    held = materialize(texts.join(left, "node", "left_semi").mapInArrow(_list_shingles(shingle_words), "node binary, shingle long"),
+                       f"{work}/held")
+    met = apart(materialize(rare_keys(held, percent), f"{work}/keyed").join(left, "node"), "keys").join(nodes.select("node", "bits"), "node")
+    # The fewer rarer shingles a set has, the nearer it is to what its group has in common.
+    rest = meet_hubs(met, "rare", "at")
+    # Members of a key's largest group need not be compared with each other.
+    largest = rest.groupBy("key", "root").count().groupBy("key").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    outside = rest.join(largest, "key").where("root != main")
+    across = outside.alias("a").join(rest.alias("b"), "key").where(
+        (F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("main")) | (F.col("a.root") < F.col("b.root")))
+        & (F.col("a.other") == F.col("b.own")) & (F.col("a.n") <= F.col("b.most")) & (F.col("b.n") <= F.col("a.most")) & (near >= limit))
     moves.append(merged(across.select(*pair).toDF(*PAIR).distinct(), "across"))
     members = nodes.select("node", "least", F.col("node").alias("root"))
     for moved in moves:

@@ -93,6 +93,55 @@ def test_small_sets_at_the_limit_are_linked(spark):
     assert got == 400
 
 
+def test_texts_just_under_the_limit_are_not_all_compared(spark, monkeypatch, tmp_path):
+    """Made-up near copies of one text: 40 with one word changed, and 40 that have 77 % in common with each of these."""
+    from random import Random
+    from uuid import uuid4
+
+    from colshare.llm import near_dedup
+
+    draw, confirm, rows = Random(4), near_dedup._confirm, []
+    for i in range(81):
+        text = [f"w{k}" for k in range(201)]
+        for k in draw.sample(range(2, 200, 3), 0 if i == 0 else 1 if i <= 40 else 12):
+            text[k] = f"new{i}-{k}"
+        rows.append((i, " ".join(text)))
+    folder = str(tmp_path)
+
+    def counted(size, percent):
+        def run(batches):
+            def noted():
+                for batch in batches:
+                    with open(f"{folder}/{uuid4().hex}", "w") as f:
+                        f.write(str(len(batch)))
+                    yield batch
+            return inner(noted())
+        inner = confirm(size, percent)
+        return run
+
+    monkeypatch.setattr(near_dedup, "_confirm", counted)
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    assert {r["doc_id"] for r in got.where("kept").collect()} == {0, *range(41, 81)}
+    assert 0 < sum(int(f.read_text()) for f in tmp_path.iterdir()) < 5 * len(rows)
+
+
+def test_linked_sets_share_a_rare_key(spark):
+    """Random sets of different sizes, many of them just at the limit."""
+    from random import Random
+
+    from colshare.llm.near_dedup import rare_keys
+
+    draw, sets = Random(8), {}
+    for i in range(80):
+        sets[i] = set(range(60)) - set(draw.sample(range(60), draw.randint(0, 9))) | set(draw.sample(range(60, 90), draw.randint(0, 6)))
+    held = spark.createDataFrame([(i, s) for i, own in sets.items() for s in own], "node long, shingle long")
+    keys = rare_keys(held, 80)
+    met = {tuple(r) for r in keys.alias("a").join(keys.alias("b"), "key").where(
+        "a.node < b.node AND a.other = b.own AND a.n <= b.most AND b.n <= a.most").select("a.node", "b.node").distinct().collect()}
+    linked = {(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert linked and linked <= met
+
+
 def test_chains_become_one_component(spark):
     from colshare.llm.components import connected_components
     from colshare.session import new_work_dir
